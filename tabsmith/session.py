@@ -36,3 +36,34 @@ def workspace(spark: SparkSession, name: str) -> str:
 def quote_ident(name: str) -> str:
     """Backtick-quote an identifier for Spark SQL."""
     return "`" + name.replace("`", "``") + "`"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in every Python worker of the session.
+
+    Functions used inside tasks (pandas UDFs, block passes) are pickled by
+    reference to their module, so executors need the package. It is zipped once
+    per application and distributed with ``addPyFile`` (the same as
+    ``spark-submit --py-files``).
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="tabsmith-pkg-"), "tabsmith.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(root):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(folder, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
