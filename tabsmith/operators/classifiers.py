@@ -145,13 +145,12 @@ def fit_gaussian_nb(train: DataFrame, id_col: str) -> Fitted:
 
 
 def _nb_loglik(model: dict, y: int) -> Column:
-    terms = [F.lit(math.log(model["prior"][y]))]
-    for j, (m, v) in enumerate(zip(model["mu"][y], model["var"][y])):
-        terms.append(F.lit(-0.5 * math.log(2 * math.pi * v)) - F.pow(F.col("x")[j] - F.lit(m), 2) / F.lit(2 * v))
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    """log prior + sum_j log N(x_j; mu_j, var_j), as one array fold (a flat expression)."""
+    mu = F.array(*[F.lit(float(m)) for m in model["mu"][y]])
+    inv = F.array(*[F.lit(1.0 / (2 * v)) for v in model["var"][y]])
+    const = math.log(model["prior"][y]) - 0.5 * sum(math.log(2 * math.pi * v) for v in model["var"][y])
+    terms = F.zip_with(F.zip_with("x", mu, lambda a, b: a - b), inv, lambda dlt, c: dlt * dlt * c)
+    return F.lit(const) - F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
 
 
 def _predict_nb(m: Fitted, df: DataFrame) -> DataFrame:

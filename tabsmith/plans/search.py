@@ -19,6 +19,30 @@ from tabsmith.operators import classifiers as CL
 from tabsmith.operators import metrics as M
 from tabsmith.operators import nets as NN
 from tabsmith.plans import families as FA
+from tabsmith.session import workspace
+
+
+HISTOGRAM_BUDGET_BYTES = 256 << 20
+
+
+def histogram_chunks(configs: list, n_rows: int, d: int) -> list[list]:
+    """Group lockstep models so one pass's histograms stay within a fixed byte budget.
+
+    A model's open nodes per level are bounded by 2^depth, by its leaf cap and by
+    the rows available, so its worst case is known before training.
+    """
+    chunks, cur, used = [], [], 0
+    for c in configs:
+        nodes = min(2 ** c.used_depth(), max(1, n_rows), c.num_leaves if c.policy == "leafwise" else 1 << 30)
+        size = nodes * d * BO.BINS * 3 * 8
+        if cur and used + size > HISTOGRAM_BUDGET_BYTES:
+            chunks.append(cur)
+            cur, used = [], 0
+        cur.append(c)
+        used += size
+    if cur:
+        chunks.append(cur)
+    return chunks
 
 
 def _held_out(fitted_predict, df: DataFrame, id_col: str, cand: int, fold: int) -> DataFrame:
@@ -38,7 +62,10 @@ def fold_predictions(family: str, candidates: list[dict], train: DataFrame, id_c
         cuts = B.quantile_cuts(train, d)
         blocks = B.make_blocks(train, cuts, fold_col="fold")
         configs = [FA.boost_config(family, p, p.get("rounds", rounds), seed, fold=f) for p in candidates for f in range(k)]
-        models = BO.train_many(blocks, cuts, configs, d)
+        n_rows = train.count()
+        models = []
+        for chunk in histogram_chunks(configs, n_rows, d):
+            models += BO.train_many(blocks, cuts, chunk, d)
         blocks.unpersist()
         for i, m in enumerate(models):
             c, f = divmod(i, k)
@@ -52,10 +79,14 @@ def fold_predictions(family: str, candidates: list[dict], train: DataFrame, id_c
             c, f = divmod(i, k)
             parts.append(_held_out(lambda df, m=m: NN.predict_net(m, df, id_col), train, id_col, c, f))
     else:
+        # One model per (candidate, fold); each part is written to the shared working
+        # folder as it is scored, so the final read has a short plan.
+        out = workspace(train.sparkSession, "fold_predictions")
         for c, p in enumerate(candidates):
             for f in range(k):
                 fitted = FA.fit(family, p, train.where(F.col("fold") != f), id_col, rounds, seed)
-                parts.append(_held_out(fitted.predict, train, id_col, c, f))
+                _held_out(fitted.predict, train, id_col, c, f).write.mode("append").parquet(out)
+        return train.sparkSession.read.parquet(out)
     return reduce(DataFrame.unionByName, parts)
 
 

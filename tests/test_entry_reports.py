@@ -66,3 +66,9 @@ def test_submission_files(spark, sf001, tmp_path):
     ids = [ln.split(",")[0] for ln in lines[1:]]
     assert ids == sorted(ids)
     assert back.count() == E.entry_rows(spark, sf001).count()
+
+
+def test_entry_scores_stream_resumes(spark, sf001):
+    from tabsmith.jobs import streams
+
+    assert_same(streams.entry_scores_stream(spark, sf001), sf001, streams.ENTRY_SCORES_SQL)
