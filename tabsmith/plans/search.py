@@ -8,6 +8,7 @@ scored by one grouped metric aggregation.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -33,7 +34,13 @@ def histogram_chunks(configs: list, n_rows: int, d: int) -> list[list]:
     """
     chunks, cur, used = [], [], 0
     for c in configs:
-        nodes = min(2 ** c.used_depth(), max(1, n_rows), c.num_leaves if c.policy == "leafwise" else 1 << 30)
+        if c.policy == "oblivious":
+            nodes = 2 ** c.used_depth()
+        elif c.policy == "leafwise":
+            nodes = min(c.num_leaves, max(1, n_rows // max(1, c.min_data_in_leaf)))
+        else:
+            # Children need H >= min_child_weight and h <= 1/4 per unit-weight row.
+            nodes = min(2 ** c.used_depth(), max(1, math.ceil(n_rows / (4 * max(c.min_child_weight, 0.25)))))
         size = nodes * d * BO.BINS * 3 * 8
         if cur and used + size > HISTOGRAM_BUDGET_BYTES:
             chunks.append(cur)
