@@ -232,3 +232,21 @@ def train_best_epoch(spark, data_dir):
     blocks.unpersist()
     rows = [(e, ph, lo, ac, e == best) for e, ph, lo, ac in history]
     return spark.createDataFrame(rows, "epoch int, phase string, loss double, accuracy double, is_best boolean")
+
+
+_COALESCED = ", ".join(f"coalesce({c}, 0.0) AS {c}" for c in FEATURES)
+_FEATURE_LIST = ", ".join(FEATURES)
+GAUSSIAN_NB_SQL = (
+    f"WITH t AS (SELECT ID_code, target, {_COALESCED} FROM (SELECT DISTINCT * FROM wide_train)), "
+    f"s AS (SELECT ID_code, {_COALESCED} FROM (SELECT DISTINCT * FROM wide_score)), "
+    f"lt AS (SELECT target, c, x FROM t UNPIVOT (x FOR c IN ({_FEATURE_LIST}))), "
+    f"ls AS (SELECT ID_code, c, x FROM s UNPIVOT (x FOR c IN ({_FEATURE_LIST}))), "
+    "eps AS (SELECT 1e-9 * max(v) AS e FROM (SELECT c, var_pop(x) v FROM lt GROUP BY c)), "
+    "st AS (SELECT target, c, avg(x) mu, var_pop(x) + (SELECT e FROM eps) AS v FROM lt GROUP BY target, c), "
+    "pr AS (SELECT target, count(*) / (SELECT count(*) FROM t) AS prior FROM t GROUP BY target), "
+    "ll AS (SELECT ls.ID_code, st.target, ln(any_value(pr.prior)) + sum(-0.5 * ln(2 * pi() * st.v) - (ls.x - st.mu) ^ 2 / (2 * st.v)) AS l "
+    "FROM ls JOIN st ON ls.c = st.c JOIN pr ON pr.target = st.target GROUP BY ls.ID_code, st.target), "
+    "w AS (SELECT ID_code, max(CASE WHEN target = 0 THEN l END) l0, max(CASE WHEN target = 1 THEN l END) l1 FROM ll GROUP BY ID_code), "
+    "p AS (SELECT ID_code, exp(l1 - greatest(l0, l1)) / (exp(l0 - greatest(l0, l1)) + exp(l1 - greatest(l0, l1))) AS probability FROM w) "
+    "SELECT ID_code, probability, (probability > 0.5)::INTEGER AS prediction FROM p"
+)

@@ -76,3 +76,12 @@ def test_draws_are_distinct_and_in_space():
     assert len({FA.params_json(c) for c in cands}) == 10
     assert all(c[k] in space[k] for c in cands for k in space)
     assert len(FA.draw({"x": [1, 2]}, 10, 1)) == 2
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_gaussian_nb_job_matches_sql(spark, request, which):
+    from conftest import assert_same
+    from tabsmith.jobs import models as MJ
+
+    data = request.getfixturevalue(which)
+    assert_same(MJ.gaussian_nb(spark, data), data, MJ.GAUSSIAN_NB_SQL)
