@@ -81,11 +81,13 @@ def edit_distance(a: list[int], b: list[int]) -> int:
 
 def similar(a: bytes, b: bytes, least: float) -> bool:
     """Whether two lines' edit similarity over words, 1 - edits / longer length, is ``least``."""
-    x, y = np.frombuffer(a, "<u2").tolist(), np.frombuffer(b, "<u2").tolist()
-    longer = max(len(x), len(y))
-    if longer - min(len(x), len(y)) > (1 - least) * longer + 1e-9:
+    x, y = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
+    most = (1 - least) * max(len(x), len(y)) + 1e-9
+    if abs(len(x) - len(y)) > most:
         return False
-    return edit_distance(x, y) <= (1 - least) * longer + 1e-9
+    if len(x) == len(y) and np.count_nonzero(x != y) <= most:  # replacements alone suffice
+        return True
+    return edit_distance(x.tolist(), y.tolist()) <= most
 
 
 def _groups(batches: Iterator[pa.RecordBatch], column: str, most: int | None = None) -> Iterator[pa.Table]:
@@ -131,7 +133,7 @@ def _collisions(max_bits: int):
         for table in _groups(batches, "key", 100_000):
             keys, sims = (table.column(c).to_numpy() for c in ("key", "sim"))
             keep = _close(sims.view(np.uint64), keys, max_bits)
-            yield from table.select(["key", "hash"]).filter(pa.array(keep)).combine_chunks().to_batches()
+            yield from table.select(["k", "key", "hash"]).filter(pa.array(keep)).combine_chunks().to_batches()
 
     return run
 
@@ -142,12 +144,16 @@ def _verifier(max_bits: int, least: float):
     def links(table: pa.Table) -> list[tuple[int, int]]:
         hashes, sims = (table.column(c).to_numpy() for c in ("hash", "sim"))
         codes, sims = table.column("words").to_pylist(), sims.view(np.uint64)
+        own = table.column("k")[0].as_py()
         left, found = np.arange(len(hashes)), []
         while len(left):
             reached, left = [left[0]], left[1:]
             while reached and len(left):
                 x = reached.pop()
-                near = np.bitwise_count(sims[left] ^ sims[x]) <= max_bits
+                differ = sims[left] ^ sims[x]
+                near = np.bitwise_count(differ) <= max_bits
+                for mask in _MASKS[:own]:  # a pair counts under the first key it shares
+                    near &= (differ & np.uint64(mask)) != 0
                 near[near] = [similar(codes[x], codes[y], least) for y in left[near]]
                 found += [(int(hashes[x]), int(hashes[y])) for y in left[near]]
                 reached += list(left[near])
@@ -176,18 +182,19 @@ def similar_line_links(lines: DataFrame, max_bits: int = MAX_BITS, least: float
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     spark = lines.sparkSession
     path = workspace(spark, "line-candidates")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't merge tasks
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("sim").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m))) for i, m in enumerate(_MASKS)])
-    keyed = lines.select("hash", "sim", F.explode(keys).alias("key"))
-    keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _collisions(max_bits), "key bigint, hash bigint").write.parquet(path)
+    keyed = lines.select("hash", "sim", F.posexplode(keys).alias("k", "key"))
+    keyed.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(
+        _collisions(max_bits), "k int, key bigint, hash bigint").write.parquet(path)
     close = spark.read.parquet(path)
     parts = close.groupBy("key").agg(F.ceil(F.count("*") / CELL_LINES).alias("parts"))
     own = F.pmod("hash", "parts")
-    celled = close.join(parts, "key").select("hash", F.explode(F.transform(
+    celled = close.join(parts, "key").select("k", "hash", F.explode(F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
         lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))).alias("cell"))
-    return (celled.join(lines, "hash").select("cell", "hash", "sim", "words")
-            .repartition("cell").sortWithinPartitions("cell")
+    return (celled.join(lines, "hash").select("k", "cell", "hash", "sim", "words")
+            .repartition(tasks, "cell").sortWithinPartitions("cell")
             .mapInArrow(_verifier(max_bits, least), "u bigint, v bigint").distinct())
 
 

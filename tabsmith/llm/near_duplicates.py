@@ -115,9 +115,11 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     can outgrow a task. Returns links ``u``, ``v`` that connect the same groups as all pairs."""
     if not 0 <= max_distance <= 2:
         raise ValueError("max_distance must be 0, 1 or 2")
-    ship_package(prints.sparkSession)
+    spark = prints.sparkSession
+    ship_package(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't merge tasks
     return (
-        prints.select("fp", F.explode(anchors_of("fp")).alias("anchor"))
+        prints.repartition(tasks, "fp").select("fp", F.explode(anchors_of("fp")).alias("anchor"))
         .groupBy("anchor").agg(F.collect_list("fp").alias("group")).where(F.size("group") > 1)
         .select(F.explode(links_of(max_distance)("group")).alias("e")).select("e.u", "e.v").distinct()
     )
