@@ -113,14 +113,15 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
         "k", "shard", F.explode(F.sequence("low", F.col("high") - 1)).alias("rank"))
 
     # Each source has one block at most that is taken in part: documents up to a cut. One more
-    # document of those left, the nearest in size, fills the gap that remains.
+    # document of those left, the nearest in size, fills the gap that remains. There is a cut for
+    # each source, as many rows as passed through the driver before.
     last = draws.where("turn = passes").select("k", "block", "room", F.lit(True).alias("drawn"))
     sized = rows.join(sources.select("source", "k"), rows["source"].eqNullSafe(sources["source"])).select("k", "block", "order", "size")
     so_far = F.sum("size").over(W.partitionBy("k").orderBy("order").rowsBetween(W.unboundedPreceding, W.currentRow))
     inside = sized.join(last.where("room is not null"), ["k", "block"]).withColumn("so_far", so_far)
     cuts = inside.groupBy("k").agg(F.max(F.expr("if(so_far <= room, order, null)")).alias("cut"),
                                    (F.max("room") - F.coalesce(F.max(F.expr("if(so_far <= room, so_far, null)")), F.lit(0))).alias("gap"))
-    spare = sized.join(last, ["k", "block"], "left").join(cuts, "k").where(
+    spare = sized.join(last, ["k", "block"], "left").join(F.broadcast(cuts), "k").where(
         "(drawn is null or room is not null and (cut is null or order > cut)) and abs(size - gap) < gap")
     fillers = spare.groupBy("k").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "order")).alias("best")).select("k", F.col("best.order").alias("filler"))
     home = draws.join(dealt, ["k", "rank"]).where("room is not null").select("k", "shard").join(fillers, "k")

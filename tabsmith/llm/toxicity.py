@@ -80,7 +80,7 @@ class Chain:
 
 def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, text_col: str = "text",
               fit_rows: int = FIT_ROWS, features: int = FEATURES, folds: int = FOLDS) -> Chain:
-    """Fit a chain on up to ``fit_rows`` labelled texts, chosen by a hash of the text.
+    """Fit a chain on about ``fit_rows`` labelled texts at most, chosen by a hash of the text.
 
     ``labelled`` has a 0/1 column for each category; rows with a null there are left out. The
     ``features`` words and word beginnings whose presence differs most between the classes are
@@ -91,7 +91,8 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, text_
     ship_package(spark)
     path = workspace(spark, "toxicity")
     known = labelled.dropna(subset=list(categories)).select(text_col, *categories)
-    sample = known.orderBy(F.xxhash64(text_col), *categories).limit(fit_rows)
+    share = fit_rows / max(fit_rows, known.count())
+    sample = known.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
     sample.select(F.monotonically_increasing_id().alias("row"), *[F.col(c).cast("int").alias(f"y{k}") for k, c in enumerate(categories)],
                   word_buckets(F.col(text_col)).alias("buckets")).write.parquet(path)
     rows = spark.read.parquet(path)
