@@ -290,7 +290,8 @@ def sequential_search_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     cuts = B.quantile_cuts(train.where(~F.col("is_test")), d)
     blocks = B.make_blocks(train, cuts, fold_col="fold")
     trials = sequential_trials()
-    configs = [FA.boost_config("boost_oblivious", t, t["iterations"], seed=i, fold=1) for i, t in enumerate(trials)]
+    # The half that is scored must not decide when training stops.
+    configs = [FA.boost_config("boost_oblivious", {**t, "od_wait": 0}, t["iterations"], seed=i, fold=1) for i, t in enumerate(trials)]
     models = BO.train_many(blocks, cuts, configs, d)
     blocks.unpersist()
     hold = split.where("is_test")

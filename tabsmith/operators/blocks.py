@@ -31,6 +31,7 @@ from tabsmith.session import ship_package
 ROW_KEY_SEED = 90210
 CHECKPOINT_EVERY = 20
 TARGET_BLOCK_BYTES = 64 << 20
+MIN_BLOCK_ROWS = 2000
 
 
 def quantile_cuts(df: DataFrame, n_features: int, bins: int = 32, accuracy: int = 10000) -> list[np.ndarray]:
@@ -61,12 +62,15 @@ def make_blocks(df: DataFrame, cuts: list[np.ndarray] | None, fold_col: str | No
     cols = [F.col("label").cast("double").alias("y"), F.col("x"), seeded_hash(ROW_KEY_SEED, F.col(df.columns[0])).alias("key")]
     cols.append(F.col(fold_col).cast("int").alias("fold") if fold_col else F.lit(-1).alias("fold"))
     src = df.select(*cols)
-    # Size partitions for the blocks, not for the upstream shuffle: about
-    # TARGET_BLOCK_BYTES of binned features per partition.
+    # Size partitions for the blocks, not for the upstream shuffle: at most TARGET_BLOCK_BYTES
+    # of features, and all cores busy as long as each has MIN_BLOCK_ROWS rows to work on. Rows
+    # are placed and sorted by their key, so a block that is rebuilt after a lost executor has
+    # the same rows in the same order as the state that belongs to it.
     n_rows = src.count()
     width = len(df.select("x").first()[0]) if n_rows else 1
     parts = max(1, math.ceil(n_rows * width * (9 if dense else 1) / TARGET_BLOCK_BYTES))
-    src = src.repartition(parts) if parts > 1 else src.coalesce(1)
+    parts = max(parts, min(df.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_BLOCK_ROWS))
+    src = src.repartition(parts, "key").sortWithinPartitions("key", "y")
     ship_package(df.sparkSession)
 
     def convert(batches):
@@ -74,7 +78,7 @@ def make_blocks(df: DataFrame, cuts: list[np.ndarray] | None, fold_col: str | No
             if b.num_rows == 0:
                 continue
             y = b.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
-            X = np.asarray(b.column("x").to_pylist(), dtype=np.float64)
+            X = b.column("x").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(b.num_rows, -1)
             blk = {"y": y, "key": b.column("key").to_numpy(zero_copy_only=False).astype(np.int64),
                    "fold": b.column("fold").to_numpy(zero_copy_only=False).astype(np.int32)}
             if cuts is not None:
@@ -130,9 +134,5 @@ class RoundState:
 
 
 def tree_sum(rdd, fn):
-    """Sum of fn(block, state) arrays over all blocks; a tree of partial sums when
-    there are many partitions, a single stage otherwise."""
-    mapped = rdd.map(fn)
-    if rdd.getNumPartitions() > 32:
-        return mapped.treeReduce(lambda a, b: a + b, depth=2)
-    return mapped.reduce(lambda a, b: a + b)
+    """Sum of fn(block, state) arrays over all blocks, by a tree of partial sums."""
+    return rdd.map(fn).treeReduce(lambda a, b: a + b, depth=2)

@@ -307,7 +307,8 @@ class BoostModel:
         return out
 
     def split_gains(self) -> list[tuple[int, float]]:
-        return [(f, g) for t in self.trees for f, g in zip(t.feat, t.gain) if f >= 0]
+        # The stored gain has the cost of a split taken off; the report wants the loss reduction.
+        return [(f, g + self.cfg.gamma) for t in self.trees for f, g in zip(t.feat, t.gain) if f >= 0]
 
     def to_json(self) -> str:
         return json.dumps({
@@ -387,17 +388,20 @@ def train_many(blocks, cuts, configs: list[BoostConfig], d: int) -> list[BoostMo
     return models
 
 
+def probabilities(model: BoostModel, X: np.ndarray) -> np.ndarray:
+    """Positive-class probabilities of a matrix of raw feature rows."""
+    return _sigmoid(model.margin(B.bin_matrix(X, model.cuts)))
+
+
 def predict_boost(model: BoostModel, df: DataFrame, id_col: str) -> DataFrame:
     """(id, probability, prediction) for rows with an ``x`` array, scored in Arrow batches."""
-    cuts = model.cuts
     ship_package(df.sparkSession)
 
     @F.pandas_udf(T.DoubleType())
     def prob(xs: pd.Series) -> pd.Series:
         if len(xs) == 0:
             return pd.Series([], dtype=float)
-        X = np.stack(xs.to_numpy()).astype(np.float64)
-        return pd.Series(_sigmoid(model.margin(B.bin_matrix(X, cuts))))
+        return pd.Series(probabilities(model, np.stack(xs.to_numpy()).astype(np.float64)))
 
     return df.select(id_col, prob("x").alias("probability")).withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int")

@@ -16,13 +16,14 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
-    GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
+    GBTClassifier, LinearSVC, LinearSVCModel, RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabsmith.operators import blocks as B
 from tabsmith.operators.splits import balanced_weights
 from tabsmith.session import ship_package
 
@@ -58,24 +59,48 @@ class Fitted:
 # ------------------------------------------------------------------ logistic regression
 
 
-def fit_logistic(train: DataFrame, id_col: str, C: float = 1.0, max_iter: int = 300) -> Fitted:
+def fit_logistic(train: DataFrame, id_col: str, C: float = 1.0, max_iter: int = 50) -> Fitted:
     """Class-balanced L2 logistic regression: minimise C * sum(w * logloss) + ||beta||^2 / 2.
 
-    The intercept is penalised like a weight (a constant feature, no free intercept)
-    and features are not standardised, so regParam = 1 / (C * sum of weights).
+    The intercept is penalised like a weight. Newton steps: each is one pass that returns the
+    loss, its slope and its curvature; a step that raises the loss is halved.
     """
-    weighted = with_balanced_weights(train).withColumn("xb", array_to_vector(F.concat("x", F.array(F.lit(1.0)))))
-    total_w = weighted.agg(F.sum("weight")).collect()[0][0]
-    lr = LogisticRegression(
-        featuresCol="xb", labelCol="label", weightCol="weight", regParam=1.0 / (C * total_w), elasticNetParam=0.0,
-        fitIntercept=False, standardization=False, maxIter=max_iter, tol=1e-10, family="binomial",
-    )
-    return Fitted("logistic_regression", {"C": C}, lr.fit(weighted), id_col)
+    blocks = B.make_blocks(train, None, dense=True)
+    d = len(train.select("x").first()[0]) + 1
+    counts = B.tree_sum(blocks, lambda b: np.bincount(b["y"].astype(int), minlength=2).astype(float))
+    balance = counts.sum() / (2 * np.maximum(counts, 1))
+
+    def measure(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def fn(b):
+            X = np.column_stack([b["X"], np.ones(len(b["y"]))])
+            z, w = X @ beta, C * balance[b["y"].astype(int)]
+            p = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+            loss = (w * (np.logaddexp(0, z) - b["y"] * z)).sum()
+            return np.concatenate([[loss], X.T @ (w * (p - b["y"])), ((X * (w * p * (1 - p))[:, None]).T @ X).ravel()])
+
+        out = B.tree_sum(blocks, fn)
+        return out[0] + beta @ beta / 2, out[1:d + 1] + beta, out[d + 1:].reshape(d, d) + np.eye(d)
+
+    beta = np.zeros(d)
+    loss, slope, curve = measure(beta)
+    step = np.linalg.solve(curve, slope)
+    for _ in range(max_iter):
+        trial = measure(beta - step)
+        if trial[0] > loss + 1e-9 * abs(loss):
+            step = step / 2
+            continue
+        beta, (loss, slope, curve) = beta - step, trial
+        step = np.linalg.solve(curve, slope)
+        if np.abs(step).max() < 1e-9:
+            break
+    blocks.unpersist()
+    return Fitted("logistic_regression", {"C": C}, {"weights": beta[:-1].tolist(), "intercept": float(beta[-1])}, id_col)
 
 
 def _predict_logistic(m: Fitted, df: DataFrame) -> DataFrame:
-    scored = m.model.transform(df.withColumn("xb", array_to_vector(F.concat("x", F.array(F.lit(1.0))))))
-    return _out(scored, m.id_col, vector_to_array("probability")[1])
+    weights = F.array(*[F.lit(w) for w in m.model["weights"]])
+    z = F.aggregate(F.zip_with("x", weights, lambda a, b: a * b), F.lit(m.model["intercept"]), lambda acc, t: acc + t)
+    return _out(df, m.id_col, 1 / (1 + F.exp(-z)))
 
 
 # ------------------------------------------------------------------ random forest
@@ -179,23 +204,32 @@ def _rff_udf(W: np.ndarray, b: np.ndarray):
     return rff
 
 
+def _fourier_map(d: int, dim: int, gamma: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    return rng.normal(0.0, math.sqrt(2 * gamma), size=(d, dim)), rng.uniform(0, 2 * math.pi, size=dim)
+
+
 def fit_svm_rbf(train: DataFrame, id_col: str, C: float = 1.0, gamma: float = 0.001, dim: int = 300, seed: int = 7) -> Fitted:
     """RBF-kernel SVM approximated by a random Fourier feature map of dimension ``dim``
     (W ~ N(0, 2 gamma), b ~ U(0, 2 pi)) and a class-balanced linear SVM on it."""
     d = len(train.select("x").first()[0])
-    rng = np.random.default_rng(seed)
-    W = rng.normal(0.0, math.sqrt(2 * gamma), size=(d, dim))
-    b = rng.uniform(0, 2 * math.pi, size=dim)
     ship_package(train.sparkSession)
-    rff = _rff_udf(W, b)
+    rff = _rff_udf(*_fourier_map(d, dim, gamma, seed))
     weighted = with_balanced_weights(train).withColumn("z", array_to_vector(rff("x")))
     total_w = weighted.agg(F.sum("weight")).collect()[0][0]
     svc = LinearSVC(featuresCol="z", labelCol="label", weightCol="weight", regParam=1.0 / (C * total_w),
                     standardization=False, maxIter=200, fitIntercept=True)
-    params = {"C": C, "gamma": gamma, "kernel": "rbf", "dim": dim}
+    params = {"C": C, "gamma": gamma, "kernel": "rbf", "dim": dim, "features": d, "seed": seed}
     return Fitted("svm_rbf", params, svc.fit(weighted), id_col, {"rff": rff})
 
 
+def load_svm(spark, params: dict, path: str, id_col: str) -> Fitted:
+    """A saved SVM; its feature map is made again from its size and seed."""
+    ship_package(spark)
+    rff = _rff_udf(*_fourier_map(params["features"], params["dim"], params["gamma"], params["seed"]))
+    return Fitted("svm_rbf", params, LinearSVCModel.load(path), id_col, {"rff": rff})
+
+
 def _predict_svm(m: Fitted, df: DataFrame) -> DataFrame:
     scored = m.model.transform(df.withColumn("z", array_to_vector(m.extra["rff"]("x"))))
     margin = vector_to_array("rawPrediction")[1]
@@ -209,7 +243,7 @@ def _predict_svm(m: Fitted, df: DataFrame) -> DataFrame:
 
 def fit_soft_voting(train: DataFrame, id_col: str, C: float = 1.0, seed: int = 1, **forest_kw) -> Fitted:
     members = [fit_logistic(train, id_col, C), fit_forest(train, id_col, seed=seed, **forest_kw), fit_gaussian_nb(train, id_col)]
-    params = {"C": C, **{f"forest_{k}": v for k, v in members[1].params.items()}}
+    params = {"C": C, **members[1].params}
     return Fitted("soft_voting", params, members, id_col)
 
 

@@ -96,7 +96,7 @@ def roc_auc(df: DataFrame, keys: list[str], label: str = "label", score: str = "
     agg = cells.groupBy(*keys).agg(
         F.sum(contrib).alias("_num"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n")
     )
-    return agg.select(*keys, ratio_or_null(F.col("_num"), F.col("_p") * F.col("_n")).alias("value"))
+    return agg.select(*keys, ratio_or_null(F.col("_num"), F.col("_p").cast("double") * F.col("_n")).alias("value"))
 
 
 def score_models(df: DataFrame, keys: list[str], metric: str, label: str = "label",

@@ -54,7 +54,7 @@ SPACES = {
                         "random_strength": irange(0, 100), "rate": [0.02, 0.05], "colsample_bylevel": [0.05, 0.3]},
 }
 
-BOOSTERS = ("boost_depthwise", "boost_leafwise", "boost_oblivious")
+BOOSTERS = ("boost_depthwise", "boost_oblivious", "boost_leafwise")
 FAMILY_ORDER = ("random_forest", "gradient_boosting", "svm_rbf", "soft_voting", "mlp", "adaboost")
 
 
@@ -196,7 +196,7 @@ def save(spark, fitted: CL.Fitted, path: str) -> None:
         m.write().overwrite().save(f"{path}/model")
     elif isinstance(m, (BO.BoostModel, NN.NetModel)):
         files.write_text(spark, f"{path}/model.json", m.to_json())
-    elif fitted.family == "gaussian_nb":
+    elif fitted.family in ("gaussian_nb", "logistic_regression"):
         files.write_text(spark, f"{path}/model.json", json.dumps(m))
     elif fitted.family == "adaboost":
         files.write_text(spark, f"{path}/model.json", json.dumps({
@@ -219,8 +219,9 @@ def load_fitted(spark, path: str, id_col: str) -> CL.Fitted:
     """Reload a saved fitted model for scoring."""
     family, params = load_spec(spark, path)
     if family == "logistic_regression":
-        from pyspark.ml.classification import LogisticRegressionModel
-        return CL.Fitted(family, params, LogisticRegressionModel.load(f"{path}/model"), id_col)
+        return CL.Fitted(family, params, json.loads(files.read_text(spark, f"{path}/model.json")), id_col)
+    if family == "svm_rbf":
+        return CL.load_svm(spark, params, f"{path}/model", id_col)
     if family == "random_forest":
         from pyspark.ml.classification import RandomForestClassificationModel
         return CL.Fitted(family, params, RandomForestClassificationModel.load(f"{path}/model"), id_col)

@@ -9,10 +9,12 @@ scored by one grouped metric aggregation.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabsmith.operators import blocks as B
 from tabsmith.operators import boosting as BO
@@ -20,7 +22,7 @@ from tabsmith.operators import classifiers as CL
 from tabsmith.operators import metrics as M
 from tabsmith.operators import nets as NN
 from tabsmith.plans import families as FA
-from tabsmith.session import workspace
+from tabsmith.session import ship_package, workspace
 
 
 HISTOGRAM_BUDGET_BYTES = 256 << 20
@@ -52,6 +54,29 @@ def histogram_chunks(configs: list, n_rows: int, d: int) -> list[list]:
     return chunks
 
 
+def _held_out_at_once(train: DataFrame, k: int, models: list, probabilities) -> DataFrame:
+    """Score each row, in one scan, with every candidate's model that held out the row's fold.
+
+    ``models`` lists the k models of each candidate in turn; ``probabilities(model, X)``
+    gives the positive-class probabilities of a matrix of rows."""
+    ship_package(train.sparkSession)
+    n = len(models) // k
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def scores(xs: pd.Series, folds: pd.Series) -> pd.Series:
+        out = np.zeros((len(xs), n))
+        if len(xs):
+            X, fold = np.stack(xs.to_numpy()).astype(np.float64), folds.to_numpy()
+            for f in np.unique(fold):
+                rows = np.flatnonzero(fold == f)
+                for c in range(n):
+                    out[rows, c] = probabilities(models[c * k + f], X[rows])
+        return pd.Series(list(out))
+
+    scored = train.select("fold", "label", F.posexplode(scores("x", "fold")).alias("cand", "score"))
+    return scored.select("cand", "fold", "label", "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
+
+
 def _held_out(fitted_predict, df: DataFrame, id_col: str, cand: int, fold: int) -> DataFrame:
     part = df.where(F.col("fold") == fold)
     pred = fitted_predict(part).select(id_col, F.col("probability").alias("score"), F.col("prediction").alias("predicted"))
@@ -63,7 +88,6 @@ def _held_out(fitted_predict, df: DataFrame, id_col: str, cand: int, fold: int)
 def fold_predictions(family: str, candidates: list[dict], train: DataFrame, id_col: str, k: int,
                      rounds: int = 20, seed: int = 0) -> DataFrame:
     """Held-out predictions (cand, fold, label, score, predicted) of every candidate and fold."""
-    parts = []
     d = len(train.select("x").first()[0])
     if family in FA.BOOSTERS:
         cuts = B.quantile_cuts(train, d)
@@ -74,27 +98,21 @@ def fold_predictions(family: str, candidates: list[dict], train: DataFrame, id_c
         for chunk in histogram_chunks(configs, n_rows, d):
             models += BO.train_many(blocks, cuts, chunk, d)
         blocks.unpersist()
-        for i, m in enumerate(models):
-            c, f = divmod(i, k)
-            parts.append(_held_out(lambda df, m=m: BO.predict_boost(m, df, id_col), train, id_col, c, f))
+        return _held_out_at_once(train, k, models, BO.probabilities)
     elif family == "mlp":
         blocks = B.make_blocks(train, None, fold_col="fold", dense=True)
         configs = [FA.net_config(p, fold=f) for p in candidates for f in range(k)]
         models = NN.train_nets(blocks, configs, d)
         blocks.unpersist()
-        for i, m in enumerate(models):
-            c, f = divmod(i, k)
-            parts.append(_held_out(lambda df, m=m: NN.predict_net(m, df, id_col), train, id_col, c, f))
-    else:
-        # One model per (candidate, fold); each part is written to the shared working
-        # folder as it is scored, so the final read has a short plan.
-        out = workspace(train.sparkSession, "fold_predictions")
-        for c, p in enumerate(candidates):
-            for f in range(k):
-                fitted = FA.fit(family, p, train.where(F.col("fold") != f), id_col, rounds, seed)
-                _held_out(fitted.predict, train, id_col, c, f).write.mode("append").parquet(out)
-        return train.sparkSession.read.parquet(out)
-    return reduce(DataFrame.unionByName, parts)
+        return _held_out_at_once(train, k, models, NN.NetModel.proba)
+    # One model per (candidate, fold); each part is written to the shared working
+    # folder as it is scored, so the final read has a short plan.
+    out = workspace(train.sparkSession, "fold_predictions")
+    for c, p in enumerate(candidates):
+        for f in range(k):
+            fitted = FA.fit(family, p, train.where(F.col("fold") != f), id_col, rounds, seed)
+            _held_out(fitted.predict, train, id_col, c, f).write.mode("append").parquet(out)
+    return train.sparkSession.read.parquet(out)
 
 
 def cv_report(family: str, candidates: list[dict], train: DataFrame, id_col: str, k: int, metric: str,
