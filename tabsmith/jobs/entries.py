@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsmith.operators import metrics as M
+from tabsmith.operators.ordering import exclusive_running_sum
 from tabsmith.session import workspace
 from tabsmith.sources import sinks
 from tabsmith.sources.tables import read_distinct
@@ -66,6 +67,41 @@ def normalized_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.where(F.col("value").isNotNull()).select("entry_id", (2 * F.col("value") - 1).alias("value"))
 
 
+def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entry with scores, the threshold of the best F1 (the highest of equals), its precision
+    and recall, and the F1 of predicting 1 above one half."""
+    scored = entry_rows(spark, data_dir).where(F.col("score").isNotNull())
+    cells = scored.groupBy("entry_id", "score").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    for side in ("pos", "neg"):
+        cells = exclusive_running_sum(cells, KEYS, "score", side, f"{side}_below")
+    totals = cells.groupBy("entry_id").agg(
+        F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg"),
+        F.sum(F.when(F.col("score") > 0.5, F.col("pos")).otherwise(0)).alias("half_tp"),
+        F.sum(F.when(F.col("score") > 0.5, F.col("neg")).otherwise(0)).alias("half_fp"))
+    ratio = lambda a, b: F.coalesce(F.try_divide(a.cast("double"), b), F.lit(0.0))
+    f1 = lambda tp, fp: ratio(2 * tp, tp + fp + F.col("all_pos"))
+    tp, fp = F.col("all_pos") - F.col("pos_below"), F.col("all_neg") - F.col("neg_below")
+    cuts = cells.join(totals, "entry_id").select("entry_id", f1(F.col("half_tp"), F.col("half_fp")).alias("f1_at_half"), F.struct(
+        f1(tp, fp).alias("f1"), F.col("score").alias("threshold"), ratio(tp, tp + fp).alias("precision"), ratio(tp, F.col("all_pos")).alias("recall")).alias("cut"))
+    best = cuts.groupBy("entry_id").agg(F.max("cut").alias("cut"), F.first("f1_at_half").alias("f1_at_half"))
+    return best.select("entry_id", "cut.threshold", "cut.precision", "cut.recall", "cut.f1", "f1_at_half")
+
+
+def blend_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rank share of each holdout row over the entries that score it. The blend's ROC
+    area is written beside that of the best entry, as table ``comparison`` of the run's folder."""
+    scored = entry_rows(spark, data_dir).where(F.col("score").isNotNull()).select("entry_id", "row_key", "label", "score")
+    cells = exclusive_running_sum(scored.groupBy("entry_id", "score").agg(F.count("*").alias("same")), KEYS, "score", "same", "below")
+    sizes = scored.groupBy("entry_id").agg(F.count("*").alias("n"))
+    shares = cells.join(sizes, "entry_id").select("entry_id", "score", ((F.col("below") + F.col("same") / 2) / F.col("n")).alias("share"))
+    blend = scored.join(shares, ["entry_id", "score"]).groupBy("row_key").agg(
+        F.count("*").alias("entries"), F.avg("share").alias("blend"), F.max("label").alias("label"))
+    best = M.roc_auc(scored, KEYS, "label", "score").agg(F.max("value").alias("roc_auc")).select(F.lit("best entry").alias("ranking"), "roc_auc")
+    own = M.roc_auc(blend.withColumn("entry_id", F.lit(0)), KEYS, "label", "blend").select(F.lit("blend").alias("ranking"), F.col("value").alias("roc_auc"))
+    own.union(best).write.parquet(workspace(spark, "blend_entries") + "/comparison")
+    return blend.select("row_key", "entries", "blend")
+
+
 def entry_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries ranked by AUC (nulls last), then accuracy, then id; F1 beside them."""
     rows = entry_rows(spark, data_dir)

@@ -58,6 +58,36 @@ def top_correlations(spark: SparkSession, data_dir: str, k: int = 30) -> DataFra
     return P.top_correlations(correlation_matrix(spark, data_dir), k)
 
 
+def profile_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every profile report of the training table as a catalog table and return the
+    column statistics. The tables are named ``wide_profile_<report>`` and replaced on a rerun."""
+    from tabsmith.jobs.shape import table_shape
+
+    def keep(name: str, report: DataFrame) -> DataFrame:
+        report.write.mode("overwrite").saveAsTable(f"wide_profile_{name}")
+        return spark.table(f"wide_profile_{name}")
+
+    keep("shape", table_shape(spark, data_dir, ["wide_train"]))
+    keep("means", column_means(spark, data_dir))
+    keep("deviations", column_stds(spark, data_dir))
+    keep("histogram", stat_histogram(spark, data_dir))
+    keep("class_balance", class_balance(spark, data_dir))
+    pairs = keep("correlations", correlation_matrix(spark, data_dir))
+    keep("top_correlations", P.top_correlations(pairs))
+    return keep("describe", describe(spark, data_dir))
+
+
+def value_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feature value of each row, how many rows of both tables share it exactly."""
+    pool = pooled_frame(spark, data_dir)
+    values = pool.select("ID_code", "is_train", F.posexplode(FE.feature_array(FEATURES)).alias("j", "v")).withColumn(
+        "v", F.when(~F.isnan("v"), F.col("v")))
+    counts = values.where(F.col("v").isNotNull()).groupBy("j", "v").agg(F.count("*").alias("n"))
+    rows = values.join(counts, ["j", "v"], "left").groupBy("ID_code", "is_train").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("j", "n"))), lambda x: x["n"]).alias("counts"))
+    return pool.select("ID_code", "is_train", F.col("target").cast("int")).join(rows, ["ID_code", "is_train"])
+
+
 def row_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.row_stats(wide_train(spark, data_dir), "ID_code", FEATURES)
 
@@ -127,6 +157,12 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reference SQL
 
+VALUE_COUNT_SQL = """
+WITH pool AS (SELECT ID_code, TRUE AS is_train, target, """ + ", ".join(FEATURES) + """ FROM (SELECT DISTINCT * FROM wide_train)
+  UNION ALL SELECT ID_code, FALSE, NULL, """ + ", ".join(FEATURES) + """ FROM (SELECT DISTINCT * FROM wide_score))
+SELECT ID_code, is_train, CAST(target AS INTEGER) AS target, [""" + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL THEN count(*) OVER (PARTITION BY {c}) END" for c in FEATURES) + """] AS counts FROM pool"""
+
 _D = "WITH d AS (SELECT DISTINCT * FROM wide_train) "
 
 
