@@ -170,9 +170,10 @@ def _verifier(max_bits: int, least: float):
     return run
 
 
-def similar_line_links(lines: DataFrame, max_bits: int = MAX_BITS, least: float = SIMILARITY) -> DataFrame:
-    """Link distinct lines (``hash``, ``sim``, ``words``) whose SimHashes differ in up to
-    ``max_bits`` bits and whose edit similarity is at least ``least``.
+def similar_line_links(lines: DataFrame, words: DataFrame, max_bits: int = MAX_BITS, least: float = SIMILARITY) -> DataFrame:
+    """Link distinct lines (``hash``, ``sim``) whose SimHashes differ in up to ``max_bits`` bits
+    and whose edit similarity is at least ``least``. ``words`` has their ``words`` by ``hash``
+    and may repeat rows.
 
     Lines meet under keys made of two of five bit blocks. Lines that share a key with no
     close partner are dropped before the words are fetched. A key with more than CELL_LINES
@@ -193,7 +194,8 @@ def similar_line_links(lines: DataFrame, max_bits: int = MAX_BITS, least: float
     celled = close.join(parts, "key").select("k", "hash", F.explode(F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
         lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))).alias("cell"))
-    return (celled.join(lines, "hash").select("k", "cell", "hash", "sim", "words")
+    wanted = words.select("hash", "sim", "words").dropDuplicates(["hash"]).join(close.select("hash").distinct(), "hash", "left_semi")
+    return (celled.join(wanted, "hash").select("k", "cell", "hash", "sim", "words")
             .repartition(tasks, "cell").sortWithinPartitions("cell")
             .mapInArrow(_verifier(max_bits, least), "u bigint, v bigint").distinct())
 
@@ -231,10 +233,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "id", "text_hash", F.posexplode("l").alias("k", "l")).select("id", "text_hash", "l.*").write.parquet(f"{base}/all")
     lines = spark.read.parquet(f"{base}/all")
     place: Column = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash", "pos")
-    lines.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n"), F.first("sim").alias("sim"),
-                              F.first("words").alias("words")).write.parquet(f"{base}/distinct")
+    lines.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n"), F.first("sim").alias("sim")).write.parquet(f"{base}/distinct")
     distinct = spark.read.parquet(f"{base}/distinct")
-    roots = connected_components(similar_line_links(distinct.select("hash", "sim", "words"), max_bits, least))
+    roots = connected_components(similar_line_links(distinct.select("hash", "sim"), lines, max_bits, least))
     rooted = distinct.select("hash", "kept", "n").join(roots.withColumnRenamed("node", "hash"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     kept = rooted.groupBy("root").agg(F.min("kept").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = rooted.select("hash", "root").join(kept, "root").select("hash", "kept")
