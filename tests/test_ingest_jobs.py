@@ -5,6 +5,7 @@ from tabsmith.jobs import ingest as I
 from tabsmith.jobs import mixed as X
 from tabsmith.jobs import shape
 from tabsmith.jobs import signal as S
+from tabsmith.jobs import streams
 from tabsmith.sources.csvtext import split_records
 from tabsmith.sources.warehouse import table_ident
 
@@ -68,6 +69,14 @@ def test_ingest_and_load(spark, sf001):
     assert len(direct) == I.file_manifest(spark, sf001).count()
 
 
+def test_stream_equals_whole_load(spark, sf001):
+    def tables(report):
+        return {(r.dataset, r.table_name): (r.files, r.row_count, r.rejected, sorted(map(str, spark.table(table_ident(r.dataset, r.table_name)).collect())))
+                for r in report.collect()}
+
+    assert tables(streams.ingest_folder_stream(spark, sf001)) == tables(I.ingest_folder(spark, sf001))
+
+
 def test_infer_and_coerce(spark, sf001):
     types = {(r.path.rsplit("/", 1)[-1], r.column_name): r.type for r in I.infer_schema(spark, sf001).collect()}
     assert types[("train-0.csv", "f0")] == "FLOAT"
