@@ -117,9 +117,11 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError("max_distance must be 0, 1 or 2")
     spark = prints.sparkSession
     ship_package(spark)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't merge tasks
+    # Few bytes, much work: keep tasks from being merged. Dealing by "fp" itself would be dropped
+    # as needless where the rows are already grouped by it.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
-        prints.repartition(tasks, "fp").select("fp", F.explode(anchors_of("fp")).alias("anchor"))
+        prints.repartition(tasks, F.xxhash64("fp")).select("fp", F.explode(anchors_of("fp")).alias("anchor"))
         .groupBy("anchor").agg(F.collect_list("fp").alias("group")).where(F.size("group") > 1)
         .select(F.explode(links_of(max_distance)("group")).alias("e")).select("e.u", "e.v").distinct()
     )
