@@ -47,6 +47,7 @@ class BoostConfig:
     seed: int = 0
     fold: int | None = None  # rows of this fold are held out (validation)
     early_stopping: bool = False
+    from_odds: bool = False  # margins start at the training rows' log-odds, not at 0
 
     def used_depth(self) -> int:
         return int(max(1, min(self.depth, MAX_DEPTH)))
@@ -298,9 +299,10 @@ class BoostModel:
     trees: list
     train_loss: list
     valid_loss: list
+    start: float = 0.0
 
     def margin(self, bins: np.ndarray) -> np.ndarray:
-        out = np.zeros(bins.shape[0])
+        out = np.full(bins.shape[0], self.start)
         depth = 64 if self.cfg.policy == "leafwise" else self.cfg.used_depth()
         for t in self.trees:
             out += tree_output(bins, t, depth)
@@ -314,20 +316,35 @@ class BoostModel:
         return json.dumps({
             "config": self.cfg.__dict__, "cuts": [c.tolist() for c in self.cuts],
             "trees": [t.__dict__ for t in self.trees], "train_loss": self.train_loss, "valid_loss": self.valid_loss,
+            "start": self.start,
         })
 
     @staticmethod
     def from_json(text: str) -> "BoostModel":
         o = json.loads(text)
         return BoostModel(BoostConfig(**o["config"]), [np.asarray(c) for c in o["cuts"]],
-                          [Tree(**t) for t in o["trees"]], o["train_loss"], o["valid_loss"])
+                          [Tree(**t) for t in o["trees"]], o["train_loss"], o["valid_loss"], o.get("start", 0.0))
+
+
+def _start_margins(blocks, configs: list[BoostConfig]) -> np.ndarray:
+    """The margin each model starts from."""
+    if not any(c.from_odds for c in configs):
+        return np.zeros(len(configs))
+
+    def count(blk):
+        used = [np.ones(len(blk["y"]), bool) if c.fold is None else blk["fold"] != c.fold for c in configs]
+        return np.array([[blk["y"][u].sum(), u.sum()] for u in used], float)
+
+    positive, n = B.tree_sum(blocks, count).T
+    share = (positive + 1e-9) / (n + 2e-9)
+    return np.where([c.from_odds for c in configs], np.log(share) - np.log1p(-share), 0.0)
 
 
 def train_many(blocks, cuts, configs: list[BoostConfig], d: int) -> list[BoostModel]:
     """Train several boosted models in lockstep over one cached set of blocks."""
-    M = len(configs)
     jobs = [_Job(c, d) for c in configs]
-    state = B.RoundState(blocks, lambda blk: {"F": np.zeros((blk["y"].shape[0], M))})
+    starts = _start_margins(blocks, configs)
+    state = B.RoundState(blocks, lambda blk: {"F": np.tile(starts, (blk["y"].shape[0], 1))})
     while any(not jb.done for jb in jobs):
         for jb in jobs:
             if jb.done:
@@ -380,11 +397,11 @@ def train_many(blocks, cuts, configs: list[BoostConfig], d: int) -> list[BoostMo
         state.advance(update)
     state.release()
     models = []
-    for jb in jobs:
+    for jb, start in zip(jobs, starts.tolist()):
         trees = jb.trees
         if jb.cfg.early_stopping and jb.best_round is not None:
             trees = trees[: jb.best_round]
-        models.append(BoostModel(jb.cfg, cuts, trees, jb.train_loss, jb.valid_loss))
+        models.append(BoostModel(jb.cfg, cuts, trees, jb.train_loss, jb.valid_loss, start))
     return models
 
 

@@ -15,9 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (
-    GBTClassifier, LinearSVC, LinearSVCModel, RandomForestClassifier,
-)
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,19 +129,6 @@ def _predict_vector_prob(m: Fitted, df: DataFrame) -> DataFrame:
     return _out(m.model.transform(df), m.id_col, vector_to_array("probability")[1])
 
 
-# ------------------------------------------------------------------ gradient boosting
-
-
-def fit_gbt(train: DataFrame, id_col: str, trees: int = 50, min_samples_leaf: int = 5, depth: int = 5,
-            rate: float = 0.05, seed: int = 1) -> Fitted:
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="label", maxIter=int(trees), maxDepth=int(min(depth, MAX_TREE_DEPTH)),
-        stepSize=float(rate), minInstancesPerNode=int(min_samples_leaf), lossType="logistic", seed=seed, maxBins=32,
-    )
-    params = {"trees": int(trees), "min_samples_leaf": int(min_samples_leaf), "depth": int(depth), "rate": float(rate)}
-    return Fitted("gradient_boosting", params, gbt.fit(train), id_col)
-
-
 # ------------------------------------------------------------------ Gaussian naive Bayes
 
 
@@ -256,7 +241,6 @@ def _predict_voting(m: Fitted, df: DataFrame) -> DataFrame:
 PREDICTORS = {
     "logistic_regression": _predict_logistic,
     "random_forest": _predict_vector_prob,
-    "gradient_boosting": _predict_vector_prob,
     "gaussian_nb": _predict_nb,
     "svm_rbf": _predict_svm,
     "soft_voting": _predict_voting,

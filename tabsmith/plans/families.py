@@ -55,6 +55,7 @@ SPACES = {
 }
 
 BOOSTERS = ("boost_depthwise", "boost_oblivious", "boost_leafwise")
+HISTOGRAM_FAMILIES = (*BOOSTERS, "gradient_boosting")  # trained together in shared passes
 FAMILY_ORDER = ("random_forest", "gradient_boosting", "svm_rbf", "soft_voting", "mlp", "adaboost")
 
 
@@ -105,6 +106,10 @@ def boost_config(family: str, params: dict, rounds: int, seed: int = 0, fold: in
         return BO.BoostConfig(policy="leafwise", rounds=rounds, rate=params.get("rate", 0.1), depth=params.get("depth", 9),
                               lam=0.0, min_child_weight=1e-3, min_data_in_leaf=20, num_leaves=params.get("num_leaves", 31),
                               colsample=params.get("colsample_bytree", 1.0), seed=seed, fold=fold)
+    if family == "gradient_boosting":
+        return BO.BoostConfig(policy="depthwise", rounds=params.get("trees", 50), rate=params.get("rate", 0.05), depth=params.get("depth", 5),
+                              lam=0.0, min_child_weight=1e-9, min_data_in_leaf=params.get("min_samples_leaf", 5),
+                              from_odds=True, seed=seed, fold=fold)
     return BO.BoostConfig(policy="oblivious", rounds=params.get("iterations", rounds), rate=params.get("rate", 0.03),
                           depth=params.get("depth", 6), lam=3.0, colsample=params.get("colsample_bylevel", 1.0),
                           random_strength=params.get("random_strength", 1.0),
@@ -135,9 +140,6 @@ def fit(family: str, params: dict, train: DataFrame, id_col: str, rounds: int =
     if family == "random_forest":
         return CL.fit_forest(train, id_col, seed=seed + 1, trees=p.get("trees", 100), max_features=p.get("max_features", 10),
                              min_samples_split=p.get("min_samples_split", 10), depth=p.get("depth", 10))
-    if family == "gradient_boosting":
-        return CL.fit_gbt(train, id_col, trees=p.get("trees", 50), min_samples_leaf=p.get("min_samples_leaf", 5),
-                          depth=p.get("depth", 5), rate=p.get("rate", 0.05), seed=seed + 1)
     if family == "svm_rbf":
         return CL.fit_svm_rbf(train, id_col, C=float(p.get("C", 1.0)), gamma=float(p.get("gamma", 0.001)))
     if family == "soft_voting":
@@ -157,7 +159,7 @@ def fit(family: str, params: dict, train: DataFrame, id_col: str, rounds: int =
         model = NN.train_nets(blocks, [net_config(p)], d)[0]
         blocks.unpersist()
         return CL.Fitted("mlp", p, model, id_col)
-    if family in BOOSTERS:
+    if family in HISTOGRAM_FAMILIES:
         cuts = B.quantile_cuts(train, d)
         blocks = B.make_blocks(train, cuts)
         model = BO.train_many(blocks, cuts, [boost_config(family, p, p.get("rounds", rounds), seed)], d)[0]
@@ -179,7 +181,7 @@ def _predict_mlp(m: CL.Fitted, df: DataFrame) -> DataFrame:
 
 
 CL.PREDICTORS.update({"adaboost": _predict_adaboost, "mlp": _predict_mlp,
-                      **{f: _predict_boost for f in BOOSTERS}})
+                      **{f: _predict_boost for f in HISTOGRAM_FAMILIES}})
 
 
 def save(spark, fitted: CL.Fitted, path: str) -> None:
@@ -225,11 +227,8 @@ def load_fitted(spark, path: str, id_col: str) -> CL.Fitted:
     if family == "random_forest":
         from pyspark.ml.classification import RandomForestClassificationModel
         return CL.Fitted(family, params, RandomForestClassificationModel.load(f"{path}/model"), id_col)
-    if family == "gradient_boosting":
-        from pyspark.ml.classification import GBTClassificationModel
-        return CL.Fitted(family, params, GBTClassificationModel.load(f"{path}/model"), id_col)
     text = files.read_text(spark, f"{path}/model.json") if files.exists(spark, f"{path}/model.json") else None
-    if family in BOOSTERS:
+    if family in HISTOGRAM_FAMILIES:
         return CL.Fitted(family, params, BO.BoostModel.from_json(text), id_col)
     if family == "mlp":
         return CL.Fitted(family, params, NN.NetModel.from_json(text), id_col)

@@ -89,7 +89,7 @@ def fold_predictions(family: str, candidates: list[dict], train: DataFrame, id_c
                      rounds: int = 20, seed: int = 0) -> DataFrame:
     """Held-out predictions (cand, fold, label, score, predicted) of every candidate and fold."""
     d = len(train.select("x").first()[0])
-    if family in FA.BOOSTERS:
+    if family in FA.HISTOGRAM_FAMILIES:
         cuts = B.quantile_cuts(train, d)
         blocks = B.make_blocks(train, cuts, fold_col="fold")
         configs = [FA.boost_config(family, p, p.get("rounds", rounds), seed, fold=f) for p in candidates for f in range(k)]

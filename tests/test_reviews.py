@@ -90,6 +90,20 @@ def test_logistic_regression_is_exact(labelled):
     assert [got[i] for i in range(len(y))] == pytest.approx(list(1 / (1 + np.exp(-X @ beta))), abs=1e-6)
 
 
+def test_gradient_boosting_starts_from_the_log_odds(spark):
+    # Ten rows with x = 0, two of them positive; thirty with x = 1, eighteen positive.
+    rows = [(i, int(i < 2 or 10 <= i < 28), [float(i >= 10)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, label int, x array<double>")
+    got = {r.id: r.probability for r in FA.fit("gradient_boosting", {"trees": 1, "depth": 1, "rate": 0.1}, df, "id").predict(df).collect()}
+    # Half of all rows are positive, so the log-odds are 0 and each row's curvature is 1/4.
+    margins = {0: 0.1 * (2 - 5) / (10 / 4), 10: 0.1 * (18 - 15) / (30 / 4)}
+    assert {i: got[i] for i in margins} == pytest.approx({i: 1 / (1 + np.exp(-m)) for i, m in margins.items()})
+
+    few = df.where("id < 10")  # too few rows to split: the share of positives remains
+    alone = FA.fit("gradient_boosting", {"trees": 1, "depth": 1, "min_samples_leaf": 6}, few, "id").predict(few)
+    assert [r.probability for r in alone.collect()] == pytest.approx([0.2] * 10)
+
+
 @pytest.mark.parametrize("family, params", [
     ("random_forest", {"trees": 3, "depth": 2}), ("gradient_boosting", {"trees": 2, "depth": 2}), ("svm_rbf", {"gamma": 0.1}),
     ("soft_voting", {"trees": 3, "depth": 2, "C": 2.0}), ("mlp", {"layers": (3,)}), ("adaboost", {"rounds": 3}), ("logistic_regression", {})])
