@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tabsmith.llm.components import connected_components
-from tabsmith.llm.textblocks import ALNUM, blocks, find_words, hash_sequences, hash_spans, majority_bits
+from tabsmith.llm.textblocks import ALNUM, blocks, find_words, hash_sequences, hash_spans, majority_bits, mix
 from tabsmith.session import ship_package, workspace
 from tabsmith.sources.tables import read_table
 
 MIN_WORDS = 3
-MAX_BITS = 3
 SIMILARITY = 0.8
+# Lines with an edit similarity of 0.8 have SimHashes about 13 bits apart, others about 30.
+MAX_BITS = 26
 LARGE_GROUP = 64  # groups of at least this size are compared later, in cells
 CELL_LINES = 2000  # more lines than this under one key are compared in several tasks
-# The 64 bits fall into five blocks; lines within three bits agree in at least two of them.
-_BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-_MASKS = [sum(((1 << n) - 1) << at for at, n in pair) for pair in combinations(_BLOCKS, 2)]
 
 _LINE = pa.struct([("pos", pa.int32()), ("hash", pa.int64()), ("sim", pa.int64()), ("words", pa.binary())])
 
@@ -113,47 +110,135 @@ def _groups(batches: Iterator[pa.RecordBatch], column: str, most: int | None = N
         yield pa.Table.from_batches(held)
 
 
-def _close(sims: np.ndarray, keys: np.ndarray, max_bits: int) -> np.ndarray:
-    """Rows that have another row of the same key within ``max_bits`` bits."""
+def _codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 16-bit word codes of all lines in one array, and where each line starts."""
+    _, offsets, data = words.buffers()
+    offs = np.frombuffer(offsets, np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    raw = np.frombuffer(data, np.uint8)[offs[0]:offs[-1]] if data is not None else np.zeros(0, np.uint8)
+    return raw.view("<u2"), (offs - offs[0]) // 2
+
+
+def _code_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        total += np.bincount(_codes(batch.column("words"))[0], minlength=1 << 16)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["code", "n"])
+
+
+def code_weights(lines: DataFrame) -> np.ndarray:
+    """How common each 16-bit word code is in ``lines``: the bits of its count, at most 31."""
+    counts = lines.select("words").mapInArrow(_code_counts, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    weights = np.zeros(1 << 16, np.uint8)
+    weights[counts["code"].to_numpy()] = np.minimum(np.log2(counts["n"].to_numpy()) + 1, 31)
+    return weights
+
+
+def pair_keys(words: pa.Array, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which each line meets every line of edit similarity ``least`` or more, and
+    the row of each key.
+
+    An edit breaks at most two of a line's pairs of adjacent words, so of n words' pairs at most
+    2 * (1 - least) * n are missing in a similar line. One pair more than that, taken in an order
+    that is the same for all lines, always holds a common one. Rare pairs come first."""
+    codes, offs = _codes(words)
+    size = np.diff(offs)
+    row = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+    inner = np.flatnonzero(row[1:] == row[:-1])
+    one, two = codes[inner], codes[inner + 1]
+    rank = (weights[one] + weights[two]).astype(np.uint64)
+    pair = mix(one.astype(np.uint64) << np.uint64(16) | two) >> np.uint64(32)
+    order = np.sort(row[inner] << np.uint64(38) | rank << np.uint64(32) | pair)
+    row = (order >> np.uint64(38)).astype(np.int64)
+    place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(size)))[row]
+    use = place <= np.floor(2 * (1 - least) * size + 1e-9)[row]
+    use[1:] &= order[1:] != order[:-1]
+    return (order[use] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), row[use]
+
+
+def _keyed(weights: np.ndarray, least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, row = pair_keys(batch.column("words"), weights, least)
+            rest = batch.select(["hash", "sim"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *rest.columns], ["key", "hash", "sim"])
+
+    return run
+
+
+def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep lines that have a partner under their key whose SimHash isn't far off. Keys with
+    the same lines get the same new key, so these are compared once."""
+    for table in _groups(batches, "key", 100_000):
+        keys, sims, hashes = (table.column(c).to_numpy() for c in ("key", "sim", "hash"))
+        keep = np.flatnonzero(_close(sims.view(np.uint64), keys))
+        if not len(keep):
+            continue
+        keys, hashes = keys[keep], hashes[keep]
+        runs = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        size = np.diff(np.append(runs, len(keys)))
+        group = np.add.reduceat(mix(hashes.view(np.uint64)), runs)
+        whole = np.where(size < LARGE_GROUP, group, mix(keys[runs].astype(np.uint64)))  # a large group may come in several tables
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(whole, size).view(np.int64)), pa.array(hashes)], ["key", "hash"])
+
+
+def _close(sims: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Rows that have another row of the same key within MAX_BITS bits."""
     close = np.zeros(len(keys), bool)
     runs = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    longest = int(np.diff(np.append(runs, len(keys))).max())
-    for gap in range(1, min(longest, LARGE_GROUP)):
-        pair = (keys[gap:] == keys[:-gap]) & (np.bitwise_count(sims[gap:] ^ sims[:-gap]) <= max_bits)
-        close[gap:] |= pair
-        close[:-gap] |= pair
-    for at, size in zip(runs, np.diff(np.append(runs, len(keys)))):
-        if size >= LARGE_GROUP:  # large groups go on as they are
-            close[at:at + size] = True
+    sizes = np.diff(np.append(runs, len(keys)))
+    for gap in range(1, min(int(sizes.max()), LARGE_GROUP)):
+        at = np.flatnonzero(keys[gap:] == keys[:-gap])
+        at = at[np.bitwise_count(sims[at + gap] ^ sims[at]) <= MAX_BITS]
+        close[at] = close[at + gap] = True
+    for at, size in zip(runs[sizes >= LARGE_GROUP], sizes[sizes >= LARGE_GROUP]):  # these go on as they are
+        close[at:at + size] = True
     return close
 
 
-def _collisions(max_bits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _groups(batches, "key", 100_000):
-            keys, sims = (table.column(c).to_numpy() for c in ("key", "sim"))
-            keep = _close(sims.view(np.uint64), keys, max_bits)
-            yield from table.select(["k", "key", "hash"]).filter(pa.array(keep)).combine_chunks().to_batches()
+def _array(column: pa.ChunkedArray) -> pa.Array:
+    whole = column.combine_chunks()
+    return whole if isinstance(whole, pa.Array) else pa.concat_arrays(whole.chunks)
 
-    return run
+
+def _pair_links(table: pa.Table, first: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links of the cells of two lines that start at the rows ``first``. Most of these lines
+    share too few words, which is found for all cells at once."""
+    hashes, words = table.column("hash").to_numpy(), _array(table.column("words"))
+    flat, offs = _codes(words)
+    size = np.diff(offs)
+
+    def tagged(rows: np.ndarray) -> np.ndarray:
+        n = size[rows]
+        at = np.repeat(offs[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.repeat(np.arange(len(rows)), n) << 16 | flat[at]
+
+    x, y = tagged(first), tagged(first + 1)
+    shared = np.bincount(y[np.isin(y, x)] >> 16, minlength=len(first))
+    near = first[shared >= least * np.maximum(size[first], size[first + 1]) - 1e-9].tolist()
+    return [(int(hashes[a]), int(hashes[a + 1])) for a in near if similar(words[a].as_py(), words[a + 1].as_py(), least)]
 
 
-def _verifier(max_bits: int, least: float):
+def _verifier(least: float):
     """Links between the lines of each cell, enough to join all that verified pairs connect."""
 
     def links(table: pa.Table) -> list[tuple[int, int]]:
         hashes, sims = (table.column(c).to_numpy() for c in ("hash", "sim"))
-        codes, sims = table.column("words").to_pylist(), sims.view(np.uint64)
-        own = table.column("k")[0].as_py()
-        left, found = np.arange(len(hashes)), []
+        words = _array(table.column("words"))
+        flat, offs = _codes(words)
+        codes, sims, size = words.to_pylist(), sims.view(np.uint64), np.diff(offs)
+        left, found, known = np.arange(len(hashes)), [], np.zeros(1 << 16, bool)
         while len(left):
             reached, left = [left[0]], left[1:]
             while reached and len(left):
                 x = reached.pop()
-                differ = sims[left] ^ sims[x]
-                near = np.bitwise_count(differ) <= max_bits
-                for mask in _MASKS[:own]:  # a pair counts under the first key it shares
-                    near &= (differ & np.uint64(mask)) != 0
+                near = np.bitwise_count(sims[left] ^ sims[x]) <= MAX_BITS
+                own = flat[offs[x]:offs[x + 1]]
+                known[own] = True
+                shared = np.append(0, np.cumsum(known[flat]))  # each word that x lacks costs an edit
+                known[own] = False
+                shared = (shared[offs[1:]] - shared[offs[:-1]])[left]
+                near &= shared >= least * np.maximum(size[left], size[x]) - 1e-9
                 near[near] = [similar(codes[x], codes[y], least) for y in left[near]]
                 found += [(int(hashes[x]), int(hashes[y])) for y in left[near]]
                 reached += list(left[near])
@@ -163,41 +248,40 @@ def _verifier(max_bits: int, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, "cell"):
             cells = table.column("cell").to_numpy()
-            cuts = [*np.flatnonzero(np.append(True, cells[1:] != cells[:-1])).tolist(), len(cells)]
-            found = [e for a, b in zip(cuts, cuts[1:]) if b - a > 1 for e in links(table.slice(a, b - a))]
+            cuts = np.append(np.flatnonzero(np.append(True, cells[1:] != cells[:-1])), len(cells))
+            found = _pair_links(table, cuts[:-1][np.diff(cuts) == 2], least)
+            found += [e for a, b in zip(cuts.tolist(), cuts[1:].tolist()) if b - a > 2 for e in links(table.slice(a, b - a))]
             yield pa.RecordBatch.from_arrays([pa.array([e[k] for e in found], pa.int64()) for k in (0, 1)], ["u", "v"])
 
     return run
 
 
-def similar_line_links(lines: DataFrame, words: DataFrame, max_bits: int = MAX_BITS, least: float = SIMILARITY) -> DataFrame:
-    """Link distinct lines (``hash``, ``sim``) whose SimHashes differ in up to ``max_bits`` bits
-    and whose edit similarity is at least ``least``. ``words`` has their ``words`` by ``hash``
-    and may repeat rows.
+def similar_line_links(lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Link distinct lines (``hash``, ``sim``, ``words``) whose edit similarity is at least
+    ``least``.
 
-    Lines meet under keys made of two of five bit blocks. Lines that share a key with no
-    close partner are dropped before the words are fetched. A key with more than CELL_LINES
-    close lines is cut into parts, and each pair of parts is compared in a cell of its own, so
-    tasks stay small and no pair is lost. Returns links ``u``, ``v`` (line hashes)."""
-    if not 0 <= max_bits <= MAX_BITS:
-        raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
+    Lines meet under keys made of two adjacent words; see ``pair_keys``. Lines that share a key
+    with no partner of a similar SimHash are dropped before the words are fetched. A key with
+    more than CELL_LINES lines left is cut into parts, and each pair of parts is compared in a
+    cell of its own, so tasks stay small and no pair is lost. Returns links ``u``, ``v`` (line
+    hashes)."""
+    if not 0.75 <= least <= 1:
+        raise ValueError("least must be between 0.75 and 1")
     spark = lines.sparkSession
     path = workspace(spark, "line-candidates")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't merge tasks
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("sim").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m))) for i, m in enumerate(_MASKS)])
-    keyed = lines.select("hash", "sim", F.posexplode(keys).alias("k", "key"))
+    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(code_weights(lines), least), "key int, hash bigint, sim bigint")
     keyed.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(
-        _collisions(max_bits), "k int, key bigint, hash bigint").write.parquet(path)
+        _collisions, "key bigint, hash bigint").distinct().write.parquet(path)
     close = spark.read.parquet(path)
     parts = close.groupBy("key").agg(F.ceil(F.count("*") / CELL_LINES).alias("parts"))
     own = F.pmod("hash", "parts")
-    celled = close.join(parts, "key").select("k", "hash", F.explode(F.transform(
+    celled = close.join(parts, "key").select("hash", F.explode(F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
         lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))).alias("cell"))
-    wanted = words.select("hash", "sim", "words").dropDuplicates(["hash"]).join(close.select("hash").distinct(), "hash", "left_semi")
-    return (celled.join(wanted, "hash").select("k", "cell", "hash", "sim", "words")
+    return (celled.join(lines.select("hash", "sim", "words"), "hash").select("cell", "hash", "sim", "words")
             .repartition(tasks, "cell").sortWithinPartitions("cell")
-            .mapInArrow(_verifier(max_bits, least), "u bigint, v bigint").distinct())
+            .mapInArrow(_verifier(least), "u bigint, v bigint").distinct())
 
 
 @F.arrow_udf(T.StringType())
@@ -214,7 +298,7 @@ def without_lines(texts: pa.Array, drop: pa.Array) -> pa.Array:
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
-                          max_bits: int = MAX_BITS, least: float = SIMILARITY) -> DataFrame:
+                          least: float = SIMILARITY) -> DataFrame:
     """Keep one occurrence of each group of equal or similar lines in the whole corpus.
 
     Lines end at a line feed and are compared by their words: runs of letters, digits and
@@ -233,9 +317,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "id", "text_hash", F.posexplode("l").alias("k", "l")).select("id", "text_hash", "l.*").write.parquet(f"{base}/all")
     lines = spark.read.parquet(f"{base}/all")
     place: Column = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash", "pos")
-    lines.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n"), F.first("sim").alias("sim")).write.parquet(f"{base}/distinct")
+    lines.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n"), F.first("sim").alias("sim"),
+                              F.first("words").alias("words")).write.parquet(f"{base}/distinct")
     distinct = spark.read.parquet(f"{base}/distinct")
-    roots = connected_components(similar_line_links(distinct.select("hash", "sim"), lines, max_bits, least))
+    roots = connected_components(similar_line_links(distinct, least))
     rooted = distinct.select("hash", "kept", "n").join(roots.withColumnRenamed("node", "hash"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     kept = rooted.groupBy("root").agg(F.min("kept").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = rooted.select("hash", "root").join(kept, "root").select("hash", "kept")

@@ -56,3 +56,20 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d")], "doc_id long, text string")
     assert sorted(r.text for r in remove_repeated_lines(docs).collect()) == ["", "a b c d", "a b c d"]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+def test_similar_lines_of_any_length_are_found(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    lines = []
+    for size in list(range(8, 101, 4)) * 12:  # made-up lines, each with a copy that has up to a fifth of its words changed
+        base = [vocabulary[int(3000 * rng.random() ** 3)] for _ in range(size)]
+        copy = base.copy()
+        for _ in range(rng.randint(1, size // 5)):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice([[], [rng.choice(vocabulary)], [copy[at], rng.choice(vocabulary)]])
+        lines += [base, copy]
+    similar = [1 - edit_distance(a, b) / max(len(a), len(b)) >= 0.8 for a, b in zip(lines[::2], lines[1::2])]
+    got = clean(spark, [(i, " ".join(words)) for i, words in enumerate(lines)])
+    assert sum(similar) > 200
+    assert [got[2 * i + 1][1] for i in range(len(similar))] == [int(s) for s in similar]
+    assert not any(got[2 * i][1] for i in range(len(similar)))
