@@ -80,23 +80,30 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hash of values[start:end] for ordered, non-overlapping spans."""
-    up, down = _powers(max(BLOCK_BYTES * 2, 1 << int(np.ceil(np.log2(max(len(values), 2))))))
+def prefix_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums ``total`` and factors ``scale`` that give the polynomial hash of any
+    values[start:end] as (total[end] - total[start]) * scale[start]."""
+    up, down = _powers(max(BLOCK_BYTES * 2, 1 << int(np.ceil(np.log2(max(len(values) + 1, 2))))))
     total = np.empty(len(values) + 1, np.uint64)
     total[0] = 0
     np.cumsum(values * up[:len(values)], out=total[1:])
-    return (total[ends] - total[starts]) * down[starts]
+    return total, down
+
+
+def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    total, scale = prefix_sums(values)
+    return (total[ends] - total[starts]) * scale[starts]
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, without regard to the case of A-Z."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray = LOWER) -> np.ndarray:
+    """A 64-bit hash of each span's bytes after the mapping ``fold``: without regard to the
+    case of A-Z by default."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):  # a very long text goes piece by piece
         end = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK_BYTES, side="right")))
         low = starts[at]
-        part = _BYTE_VALUES[LOWER[data[low:ends[end - 1]]]]
+        part = _BYTE_VALUES[fold[data[low:ends[end - 1]]]]
         out[at:end] = _span_sums(part, starts[at:end] - low, ends[at:end] - low)
         at = end
     return mix(out)
