@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,12 @@ from tabsmith.sources.tables import read_table
 
 WINDOW = 2048
 END_TOKEN = 1
-WORDS_HELD = 500_000  # words whose ids a task remembers; beyond that it starts afresh
+WORDS_HELD = 1_000_000  # words whose ids a worker remembers; beyond that it starts afresh
 TEXT_BYTES = 1 << 20  # longer texts are split into words bit by bit
 RANK_BITS = 48
-_PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Byte-level tokenizers write the bytes that aren't visible in Latin-1 as the characters from 256 on.
+_VISIBLE = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
 _SPACE = re.compile(rb"[ \t\n\v\f\r]")
 
 
@@ -34,24 +37,28 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # Some tokenizers do nothing to a word of plain letters but lower its case, and cut off marks
-        # behind it. Their model can be asked directly, which takes a third of the time.
-        self.direct = all(self._whole(w + mark) == self._letters(w) + self._whole(mark) for w in (b"Tokens", b"incomprehensibly") for mark in (b"", b",", b"."))
+        # Some tokenizers do nothing to a word of Latin letters but lower its case and write its bytes
+        # as visible characters, and cut off marks behind it. Their model can be asked directly, which
+        # takes a third of the time.
+        self.direct = all(self._whole(w + mark) == self._letters(w) + self._whole(mark)
+                          for w in ("Tokens", "incomprehensibly", "Éàßcole") for mark in ("", ",", "."))
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.parts: dict[bytes, list[int]] = {}
+        self.parts: dict[str, list[int]] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def _whole(self, word: bytes) -> list[int]:
-        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+    def _whole(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
-    def _letters(self, word: bytes) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word.decode().lower())]
+    def _letters(self, word: str) -> list[int]:
+        visible = word.lower().encode().decode("latin-1").translate(_VISIBLE)
+        return [token.id for token in self.tokenizer.model.tokenize(visible)]
 
     def __missing__(self, word: bytes) -> int:
-        plain = self.direct and _PLAIN.fullmatch(word)
+        text = word.decode()
+        plain = self.direct and _PLAIN.fullmatch(text)
         if plain:
             letters, marks = plain.groups()
             for part, encode in ((letters, self._letters), (marks, self._whole)):
@@ -59,7 +66,7 @@ class WordIds(dict):
                     self.parts[part] = encode(part)
                 self.ids.extend(self.parts[part])
         else:
-            self.ids.extend(self._whole(word))
+            self.ids.extend(self._whole(text))
         self.ends.append(len(self.ids))
         self[word] = number = len(self)
         return number
@@ -82,6 +89,12 @@ class WordIds(dict):
         return np.concatenate(out) if out else np.zeros(0, np.uint32)
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The words a Python worker knows; they serve all tasks that it runs."""
+    return WordIds(tokenizer_file)
+
+
 _PIECE = "part int, start long, length int, rank long, doc_tokens long, ids array<int>"
 
 
@@ -93,7 +106,7 @@ def _cutter(tokenizer_name: str, tokenizer_dir: str | None, window: int, end_tok
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
-        words = WordIds(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer_name))
+        words = word_ids(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer_name))
         part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
 
         def table(doc: pa.Array, held: list[tuple]) -> pa.RecordBatch:

@@ -50,7 +50,7 @@ def test_words_give_the_ids_of_the_whole_text():
     words = WordIds(path)
     texts = ["It's  a test, isn't it?\tYES\n\nÀ l'École 12345 ΣΑΣ", "a b c \x1c d é", "<|endoftext|> x<|startoftext|>y", "", " \n"]
     rng = random.Random(1)
-    texts += [" ".join("".join(rng.choices("aeintXYq.,'-é7s", [9, 9, 9, 9, 9, 2, 2, 1, 2, 2, 1, 1, 1, 1, 5], k=rng.randint(1, 12))) for _ in range(500))
+    texts += [" ".join("".join(rng.choices("aeintXÉß×.,'-é7s", [9, 9, 9, 9, 9, 2, 2, 1, 1, 2, 2, 1, 1, 1, 1, 5], k=rng.randint(1, 12))) for _ in range(500))
               for _ in range(20)]
     assert words.direct
     for text in [*texts, *texts]:
