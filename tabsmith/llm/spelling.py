@@ -33,6 +33,19 @@ def letter_counts(words: list[str]) -> np.ndarray:
     return np.minimum(counts, _MOST).reshape(-1, LEVELS).astype(np.int64)
 
 
+def word_ends(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and the last characters of each word, up to three, as numbers, and its length. An
+    edit leaves at least one half of a word as it is, so near words agree in one of the two."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+    size = np.array([len(w) for w in words], np.int64)
+    end = np.cumsum(size)
+    heads, tails = np.zeros((2, len(words)), np.int64)
+    for k in range(min(3, size.min() // 2) if len(size) else 0):
+        heads = heads << 21 | codes[end - size + k]
+        tails = tails << 21 | codes[end - 1 - k]
+    return heads, tails, size
+
+
 def branches(counts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a search for each word can be after the first ``depth`` levels of the trie: the word's
     row, the counts passed, and what is spent: 0 nothing, 1 a surplus, 2 a surplus and a deficit."""
@@ -128,12 +141,15 @@ def _matcher(depth: int):
         counts = letter_counts(words)
         counts[:, :depth] = table.column("path").combine_chunks().flatten().to_numpy().reshape(-1, depth)
         own = np.flatnonzero(spent == 0)  # each word comes once with nothing spent
+        heads, tails, size = word_ends(words)
         pairs = []
         for seeker, found in CountTrie(counts[own]).search(counts, spent, depth) if len(own) else ():
-            for i, j in zip(seeker.tolist(), own[found].tolist()):
-                a, b = words[i], words[j]
-                if (a < b or len(a) != len(b) or spent[i] or (counts[i] != counts[j]).any()) and one_edit(a, b):
-                    pairs.append((a, n[i], b, n[j]))
+            found = own[found]
+            close = np.flatnonzero((heads[seeker] == heads[found]) | (tails[seeker] == tails[found]))
+            seeker, found = seeker[close], found[close]
+            twice = (spent[seeker] == 0) & (size[seeker] == size[found]) & (counts[seeker] == counts[found]).all(axis=1)
+            once = ~twice | (seeker < found)
+            pairs += [(words[i], n[i], words[j], n[j]) for i, j in zip(seeker[once].tolist(), found[once].tolist()) if one_edit(words[i], words[j])]
         columns = list(zip(*pairs)) or [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64()))],
                         ["a", "a_n", "b", "b_n"])
