@@ -14,6 +14,7 @@ from tabsmith.session import ship_package, workspace
 from tabsmith.sources.tables import read_table
 
 MIN_WORDS = 3
+PAIR_KEYS = 8
 SIMILARITY = 0.8
 # Lines with an edit similarity of 0.8 have SimHashes about 13 bits apart, others about 30.
 MAX_BITS = 26
@@ -21,39 +22,36 @@ LARGE_GROUP = 64  # groups of at least this size are compared later, in cells
 CELL_LINES = 2000  # more lines than this under one key are compared in several tasks
 
 _LINE = pa.struct([("pos", pa.int32()), ("hash", pa.int64()), ("sim", pa.int64()), ("words", pa.binary())])
-
-
-def _scanner(min_words: int):
-    """Column function: each text's lines of at least ``min_words`` words, with a hash of the
-    normalised line, its SimHash and 16 bits for each word."""
-
-    @F.arrow_udf("array<struct<pos:int,hash:bigint,sim:bigint,words:binary>>")
-    def scan(texts: pa.Array) -> pa.Array:
-        parts, sizes = [], []
-        for _, _, data, offs in blocks(texts):
-            starts, ends, first = find_words(data, offs, ALNUM)
-            words = hash_spans(data, starts, ends)
-            breaks = np.flatnonzero(data == 10)
-            cuts = np.union1d(offs[:-1][np.diff(offs) > 0], breaks + 1)  # where lines start
-            cuts = cuts[cuts < len(data)]
-            head = np.searchsorted(starts, np.append(cuts, len(data)))
-            row = np.searchsorted(offs, cuts, side="right") - 1
-            pos = np.searchsorted(breaks, cuts) - np.searchsorted(breaks, offs[row])
-            use = np.flatnonzero(np.diff(head) >= min_words)
-            low, high = head[use], head[use + 1]
-            hashes = hash_sequences(words, low, high)
-            sims = majority_bits(words, head)[use]
-            short = (words & np.uint64(0xFFFF)).astype("<u2")
-            raw = short.tobytes()
-            codes = pa.array([raw[2 * a:2 * b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(pos[use], pa.int32()), pa.array(hashes.view(np.int64)), pa.array(sims.view(np.int64)), codes], fields=list(_LINE)))
-            sizes.append(np.bincount(row[use], minlength=len(offs) - 1))
-        ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1, np.int64)
-        values = pa.concat_arrays(parts) if parts else pa.array([], _LINE)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-
-    return scan
+_LINE_TYPE = T.StructType().add("pos", T.IntegerType()).add("hash", T.LongType()).add("sim", T.LongType()).add("words", T.BinaryType())
+
+
+@F.arrow_udf(T.ArrayType(_LINE_TYPE))
+def scan_lines(texts: pa.Array) -> pa.Array:
+    """Each text's lines that have words, with a hash of the normalised line, its SimHash and 16
+    bits for each word."""
+    parts, sizes = [], []
+    for _, _, data, offs in blocks(texts):
+        starts, ends, first = find_words(data, offs, ALNUM)
+        words = hash_spans(data, starts, ends)
+        breaks = np.flatnonzero(data == 10)
+        cuts = np.union1d(offs[:-1][np.diff(offs) > 0], breaks + 1)  # where lines start
+        cuts = cuts[cuts < len(data)]
+        head = np.searchsorted(starts, np.append(cuts, len(data)))
+        row = np.searchsorted(offs, cuts, side="right") - 1
+        pos = np.searchsorted(breaks, cuts) - np.searchsorted(breaks, offs[row])
+        use = np.flatnonzero(np.diff(head))
+        low, high = head[use], head[use + 1]
+        hashes = hash_sequences(words, low, high)
+        sims = majority_bits(words, head)[use]
+        short = (words & np.uint64(0xFFFF)).astype("<u2")
+        raw = short.tobytes()
+        codes = pa.array([raw[2 * a:2 * b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())
+        parts.append(pa.StructArray.from_arrays(
+            [pa.array(pos[use], pa.int32()), pa.array(hashes.view(np.int64)), pa.array(sims.view(np.int64)), codes], fields=list(_LINE)))
+        sizes.append(np.bincount(row[use], minlength=len(offs) - 1))
+    ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1, np.int64)
+    values = pa.concat_arrays(parts) if parts else pa.array([], _LINE)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
 def edit_distance(a: list[int], b: list[int]) -> int:
@@ -118,59 +116,48 @@ def _codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw.view("<u2"), (offs - offs[0]) // 2
 
 
-def _code_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << 16, np.int64)
-    for batch in batches:
-        total += np.bincount(_codes(batch.column("words"))[0], minlength=1 << 16)
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["code", "n"])
-
-
-def code_weights(lines: DataFrame) -> np.ndarray:
-    """How common each 16-bit word code is in ``lines``: the bits of its count, at most 31."""
-    counts = lines.select("words").mapInArrow(_code_counts, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    weights = np.zeros(1 << 16, np.uint8)
-    weights[counts["code"].to_numpy()] = np.minimum(np.log2(counts["n"].to_numpy()) + 1, 31)
-    return weights
-
+def line_keys(words: pa.Array, sims: np.ndarray) -> np.ndarray:
+    """Keys under which each line meets similar ones, one row of keys for each line.
 
-def pair_keys(words: pa.Array, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which each line meets every line of edit similarity ``least`` or more, and
-    the row of each key.
-
-    An edit breaks at most two of a line's pairs of adjacent words, so of n words' pairs at most
-    2 * (1 - least) * n are missing in a similar line. One pair more than that, taken in an order
-    that is the same for all lines, always holds a common one. Rare pairs come first."""
+    The two halves of the SimHash come first: of lines whose SimHashes differ in one bit, one half
+    is equal. Most similar lines of usual length lie further apart. For these there are PAIR_KEYS
+    min-hashes of the line's pairs of adjacent words. If a fifth of the words is replaced, about
+    half of all pairs are common to both lines, and so is each min-hash with that probability."""
     codes, offs = _codes(words)
-    size = np.diff(offs)
-    row = np.repeat(np.arange(len(size), dtype=np.uint64), size)
-    inner = np.flatnonzero(row[1:] == row[:-1])
-    one, two = codes[inner], codes[inner + 1]
-    rank = (weights[one] + weights[two]).astype(np.uint64)
-    pair = mix(one.astype(np.uint64) << np.uint64(16) | two) >> np.uint64(32)
-    order = np.sort(row[inner] << np.uint64(38) | rank << np.uint64(32) | pair)
-    row = (order >> np.uint64(38)).astype(np.int64)
-    place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(size)))[row]
-    use = place <= np.floor(2 * (1 - least) * size + 1e-9)[row]
-    use[1:] &= order[1:] != order[:-1]
-    return (order[use] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), row[use]
-
-
-def _keyed(weights: np.ndarray, least: float):
+    pairs = mix(codes[:-1].astype(np.uint64) << np.uint64(16) | codes[1:])
+    pairs = np.append(pairs, np.uint64(0))  # the last word of a line pairs with the next line; see below
+    last = offs[1:] - 1
+    out = np.empty((len(sims), 2 + PAIR_KEYS), np.uint64)
+    out[:, 0], out[:, 1] = sims >> np.uint64(32), sims & np.uint64(0xFFFFFFFF)
+    for k in range(PAIR_KEYS):
+        hashes = (pairs * np.uint64(0x9E3779B97F4A7C15 + 2 * 0x632BE59BD9B4E019 * k & (1 << 64) - 1)) >> np.uint64(32)
+        hashes[last] = 0xFFFFFFFF
+        out[:, 2 + k] = np.minimum.reduceat(hashes, offs[:-1])
+    return (mix(out << np.uint64(8) | np.arange(2 + PAIR_KEYS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _keyed(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, row = pair_keys(batch.column("words"), weights, least)
-            rest = batch.select(["hash", "sim"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *rest.columns], ["key", "hash", "sim"])
+            batch = batch.take(pa.array(np.unique(batch.column("hash").to_numpy(), return_index=True)[1]))
+            size = np.diff(_codes(batch.column("words"))[1])
+            batch = batch.take(pa.array(np.flatnonzero(size >= max(min_words, 2))))
+            if batch.num_rows:
+                keys = line_keys(batch.column("words"), batch.column("sim").to_numpy().view(np.uint64))
+                rest = batch.select(["hash", "sim"]).take(pa.array(np.repeat(np.arange(len(keys)), keys.shape[1])))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *rest.columns], ["key", "hash", "sim"])
 
     return run
 
 
 def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep lines that have a partner under their key whose SimHash isn't far off. Keys with
-    the same lines get the same new key, so these are compared once."""
+    the same lines get the same new key, so these are compared once. Rows come sorted by key
+    and line; repeated ones count once."""
     for table in _groups(batches, "key", 100_000):
         keys, sims, hashes = (table.column(c).to_numpy() for c in ("key", "sim", "hash"))
+        new = np.append(True, (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1]))
+        keys, sims, hashes = keys[new], sims[new], hashes[new]
         keep = np.flatnonzero(_close(sims.view(np.uint64), keys))
         if not len(keep):
             continue
@@ -256,22 +243,22 @@ def _verifier(least: float):
     return run
 
 
-def similar_line_links(lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Link distinct lines (``hash``, ``sim``, ``words``) whose edit similarity is at least
-    ``least``.
+def similar_line_links(lines: DataFrame, least: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+    """Link lines (``hash``, ``sim``, ``words``; repeats allowed) whose edit similarity is at least
+    ``least``, if they have ``min_words`` words or more.
 
-    Lines meet under keys made of two adjacent words; see ``pair_keys``. Lines that share a key
-    with no partner of a similar SimHash are dropped before the words are fetched. A key with
-    more than CELL_LINES lines left is cut into parts, and each pair of parts is compared in a
-    cell of its own, so tasks stay small and no pair is lost. Returns links ``u``, ``v`` (line
-    hashes)."""
+    Lines meet under the keys of ``line_keys``. Lines that share a key with no partner of a
+    similar SimHash are dropped before the words are fetched. Long lines in which one word is
+    exchanged for another many times over can be lost there. A key with more than CELL_LINES
+    lines left is cut into parts, and each pair of parts is compared in a cell of its own, so
+    tasks stay small and no pair is lost. Returns links ``u``, ``v`` (line hashes)."""
     if not 0.75 <= least <= 1:
         raise ValueError("least must be between 0.75 and 1")
     spark = lines.sparkSession
     path = workspace(spark, "line-candidates")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't merge tasks
-    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(code_weights(lines), least), "key int, hash bigint, sim bigint")
-    keyed.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(
+    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(min_words), "key int, hash bigint, sim bigint")
+    keyed.repartition(tasks, "key").sortWithinPartitions("key", "hash").mapInArrow(
         _collisions, "key bigint, hash bigint").distinct().write.parquet(path)
     close = spark.read.parquet(path)
     parts = close.groupBy("key").agg(F.ceil(F.count("*") / CELL_LINES).alias("parts"))
@@ -279,7 +266,8 @@ def similar_line_links(lines: DataFrame, least: float = SIMILARITY) -> DataFrame
     celled = close.join(parts, "key").select("hash", F.explode(F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
         lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))).alias("cell"))
-    return (celled.join(lines.select("hash", "sim", "words"), "hash").select("cell", "hash", "sim", "words")
+    met = lines.join(close.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.first("sim").alias("sim"), F.first("words").alias("words"))
+    return (celled.join(met, "hash").select("cell", "hash", "sim", "words")
             .repartition(tasks, "cell").sortWithinPartitions("cell")
             .mapInArrow(_verifier(least), "u bigint, v bigint").distinct())
 
@@ -303,8 +291,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Lines end at a line feed and are compared by their words: runs of letters, digits and
     non-ASCII characters, without regard to the case of A-Z, spacing or punctuation. Lines
-    with fewer than ``min_words`` words always stay. Of each connected group of lines, the
-    occurrence in the document with the smallest id (null last), and there the first, stays.
+    without words always stay, and those with fewer than ``min_words`` must be equal. Of each
+    connected group of lines, the occurrence in the document with the smallest id (null last),
+    and there the first, stays.
 
     Returns all rows and columns of ``docs`` with the text shortened, and ``removed_lines``,
     the number of lines taken out (it replaces a column of that name). Null and empty texts
@@ -313,14 +302,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spark = docs.sparkSession
     ship_package(spark)
     base = workspace(spark, "lines")
-    docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), _scanner(min_words)(F.col(text_col)).alias("l")).select(
+    docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), scan_lines(F.col(text_col)).alias("l")).select(
         "id", "text_hash", F.posexplode("l").alias("k", "l")).select("id", "text_hash", "l.*").write.parquet(f"{base}/all")
     lines = spark.read.parquet(f"{base}/all")
     place: Column = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash", "pos")
-    lines.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n"), F.first("sim").alias("sim"),
-                              F.first("words").alias("words")).write.parquet(f"{base}/distinct")
+    lines.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n")).write.parquet(f"{base}/distinct")
     distinct = spark.read.parquet(f"{base}/distinct")
-    roots = connected_components(similar_line_links(distinct, least))
+    roots = connected_components(similar_line_links(lines, least, min_words))
     rooted = distinct.select("hash", "kept", "n").join(roots.withColumnRenamed("node", "hash"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     kept = rooted.groupBy("root").agg(F.min("kept").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = rooted.select("hash", "root").join(kept, "root").select("hash", "kept")

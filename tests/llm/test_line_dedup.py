@@ -26,9 +26,9 @@ def test_edit_distance_matches_the_table(a, b):
 def test_equal_lines_stay_once(spark):
     got = clean(spark, [
         (4, "First line of text\n\nshort one\nShared  LINE, with spacing"), (2, "shared line with spacing!\nown words stand here"),
-        (9, None), (8, ""), (7, "short one\nfirst line of text\nfirst line of text"), (6, "\n\n")])
+        (9, None), (8, ""), (7, "short ones\nfirst line of text\nshort One\nfirst line of text"), (6, "\n\n")])
     assert got == {4: ("First line of text\n\nshort one", 1), 2: ("shared line with spacing!\nown words stand here", 0), 9: (None, 0),
-                   8: ("", 0), 7: ("short one", 2), 6: ("\n\n", 0)}
+                   8: ("", 0), 7: ("short ones", 3), 6: ("\n\n", 0)}
 
 
 def test_near_copies_of_long_lines_go_and_others_stay(spark):
@@ -73,3 +73,18 @@ def test_similar_lines_of_any_length_are_found(spark):
     assert sum(similar) > 200
     assert [got[2 * i + 1][1] for i in range(len(similar))] == [int(s) for s in similar]
     assert not any(got[2 * i][1] for i in range(len(similar)))
+
+
+def test_most_pairs_that_are_just_similar_enough_are_linked(spark):
+    rng = random.Random(6)
+    lines = []
+    for size in [*range(3, 100, 2)] * 12:  # made-up lines, each with a copy at the limit of similarity
+        base = [f"w{rng.randrange(2000)}" for _ in range(size)]
+        copy = base.copy()
+        for at in rng.sample(range(size), size // 5):
+            copy[at] = f"x{rng.randrange(2000)}"
+        lines += [(2 * len(lines), " ".join(base)), (2 * len(lines) + 1, " ".join(copy))]
+    got = clean(spark, lines)
+    found = [got[i][1] for i, _ in lines[1::2]]
+    assert sum(found) >= 0.95 * len(found)
+    assert not any(got[i][1] for i, _ in lines[::2])
