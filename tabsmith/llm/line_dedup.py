@@ -14,10 +14,11 @@ from tabsmith.session import ship_package, workspace
 from tabsmith.sources.tables import read_table
 
 MIN_WORDS = 3
-PAIR_KEYS = 8
+PAIR_KEYS = 10
 SIMILARITY = 0.8
-# Lines with an edit similarity of 0.8 have SimHashes about 13 bits apart, others about 30.
-MAX_BITS = 26
+# Lines with an edit similarity of 0.8 have SimHashes about 13 bits apart, in one case of 100 over
+# 21; other lines' are about 30 bits apart.
+MAX_BITS = 22
 LARGE_GROUP = 64  # groups of at least this size are compared later, in cells
 CELL_LINES = 2000  # more lines than this under one key are compared in several tasks
 
@@ -116,36 +117,61 @@ def _codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw.view("<u2"), (offs - offs[0]) // 2
 
 
-def line_keys(words: pa.Array, sims: np.ndarray) -> np.ndarray:
-    """Keys under which each line meets similar ones, one row of keys for each line.
-
-    The two halves of the SimHash come first: of lines whose SimHashes differ in one bit, one half
-    is equal. Most similar lines of usual length lie further apart. For these there are PAIR_KEYS
-    min-hashes of the line's pairs of adjacent words. If a fifth of the words is replaced, about
-    half of all pairs are common to both lines, and so is each min-hash with that probability."""
+def _code_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        total += np.bincount(_codes(batch.column("words"))[0], minlength=1 << 16)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["code", "n"])
+
+
+def code_weights(lines: DataFrame) -> np.ndarray:
+    """How common each 16-bit word code is in ``lines``: the bits of its count, less half those of
+    the count of all words. The weights of two words thus add up to the bits of how often they
+    would stand side by side by chance."""
+    counts = lines.select("words").mapInArrow(_code_counts, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    weights, n = np.zeros(1 << 16), counts["n"].to_numpy()
+    weights[counts["code"].to_numpy()] = np.log2(n) - np.log2(max(n.sum(), 1)) / 2
+    return weights
+
+
+def line_keys(words: pa.Array, sims: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which each line meets similar ones, and the row of each key.
+
+    The two halves of the SimHash are keys: of lines whose SimHashes differ in one bit, one half is
+    equal. Most similar lines of usual length lie further apart. These meet under pairs of
+    adjacent words, in a random order that is the same for all lines; only pairs of words so common
+    that they often meet by chance come last, the commonest at the end. An edit breaks
+    two pairs at most, so of n words 2 * (1 - least) * n pairs can be missing in a similar line,
+    and one more than that always holds a common one. Long lines take no more than PAIR_KEYS. At a
+    similarity of 0.8 half of all pairs are common, and each of these keys with that
+    probability, so that about one pair of lines in 500 shares none."""
     codes, offs = _codes(words)
-    pairs = mix(codes[:-1].astype(np.uint64) << np.uint64(16) | codes[1:])
-    pairs = np.append(pairs, np.uint64(0))  # the last word of a line pairs with the next line; see below
-    last = offs[1:] - 1
-    out = np.empty((len(sims), 2 + PAIR_KEYS), np.uint64)
-    out[:, 0], out[:, 1] = sims >> np.uint64(32), sims & np.uint64(0xFFFFFFFF)
-    for k in range(PAIR_KEYS):
-        hashes = (pairs * np.uint64(0x9E3779B97F4A7C15 + 2 * 0x632BE59BD9B4E019 * k & (1 << 64) - 1)) >> np.uint64(32)
-        hashes[last] = 0xFFFFFFFF
-        out[:, 2 + k] = np.minimum.reduceat(hashes, offs[:-1])
-    return (mix(out << np.uint64(8) | np.arange(2 + PAIR_KEYS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-
-
-def _keyed(min_words: int):
+    size = np.diff(offs)
+    row = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+    inner = np.flatnonzero(row[1:] == row[:-1])
+    one, two = codes[inner], codes[inner + 1]
+    rank = np.clip(weights[one] + weights[two], 0, 63).astype(np.uint64)
+    pair = mix(one.astype(np.uint64) << np.uint64(16) | two) >> np.uint64(32)
+    order = np.sort(row[inner] << np.uint64(38) | rank << np.uint64(32) | pair)
+    row = (order >> np.uint64(38)).astype(np.int64)
+    place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(size)))[row]
+    use = place < np.minimum(PAIR_KEYS, np.floor(2 * (1 - least) * size + 1e-9) + 1)[row]
+    use[1:] &= order[1:] != order[:-1]
+    halves = [mix(half + np.uint64(k << 32)) >> np.uint64(32) for k, half in enumerate((sims >> np.uint64(32), sims & np.uint64(0xFFFFFFFF)), 1)]
+    keys = np.concatenate([order[use] & np.uint64(0xFFFFFFFF), *halves])
+    return keys.astype(np.uint32).view(np.int32), np.concatenate([row[use], *[np.arange(len(size))] * 2])
+
+
+def _keyed(weights: np.ndarray, least: float, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pa.array(np.unique(batch.column("hash").to_numpy(), return_index=True)[1]))
             size = np.diff(_codes(batch.column("words"))[1])
-            batch = batch.take(pa.array(np.flatnonzero(size >= max(min_words, 2))))
-            if batch.num_rows:
-                keys = line_keys(batch.column("words"), batch.column("sim").to_numpy().view(np.uint64))
-                rest = batch.select(["hash", "sim"]).take(pa.array(np.repeat(np.arange(len(keys)), keys.shape[1])))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *rest.columns], ["key", "hash", "sim"])
+            batch = batch.take(pa.array(np.flatnonzero(size >= min_words)))
+            keys, row = line_keys(batch.column("words"), batch.column("sim").to_numpy().view(np.uint64), weights, least)
+            rest = batch.select(["hash", "sim"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *rest.columns], ["key", "hash", "sim"])
 
     return run
 
@@ -257,7 +283,7 @@ def similar_line_links(lines: DataFrame, least: float = SIMILARITY, min_words: i
     spark = lines.sparkSession
     path = workspace(spark, "line-candidates")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't merge tasks
-    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(min_words), "key int, hash bigint, sim bigint")
+    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(code_weights(lines), least, min_words), "key int, hash bigint, sim bigint")
     keyed.repartition(tasks, "key").sortWithinPartitions("key", "hash").mapInArrow(
         _collisions, "key bigint, hash bigint").distinct().write.parquet(path)
     close = spark.read.parquet(path)
