@@ -17,10 +17,11 @@ from tabsmith.sources.tables import read_table
 
 WINDOW = 2048
 END_TOKEN = 1
-WORDS_HELD = 1_000_000  # words whose ids a worker remembers; beyond that it starts afresh
+WORDS_HELD = 600_000  # words whose ids a worker remembers; beyond that it starts afresh
 TEXT_BYTES = 1 << 20  # longer texts are split into words bit by bit
 RANK_BITS = 48
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARK = re.compile(rb"(?<=[A-Za-z])([.,;:!?])(?=[ \n]|$)")
 # Byte-level tokenizers write the bytes that aren't visible in Latin-1 as the characters from 256 on.
 _VISIBLE = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
 _SPACE = re.compile(rb"[ \t\n\v\f\r]")
@@ -39,14 +40,13 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         # Some tokenizers do nothing to a word of Latin letters but lower its case and write its bytes
         # as visible characters, and cut off marks behind it. Their model can be asked directly, which
-        # takes a third of the time.
+        # takes a third of the time, and a word is the same with and without a mark.
         self.direct = all(self._whole(w + mark) == self._letters(w) + self._whole(mark)
-                          for w in ("Tokens", "incomprehensibly", "Éàßcole") for mark in ("", ",", "."))
+                          for w in ("Tokens", "incomprehensibly", "Éàßcole") for mark in ("", *".,;:!?"))
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.parts: dict[str, list[int]] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
     def _whole(self, word: str) -> list[int]:
@@ -57,16 +57,12 @@ class WordIds(dict):
         return [token.id for token in self.tokenizer.model.tokenize(visible)]
 
     def __missing__(self, word: bytes) -> int:
-        text = word.decode()
-        plain = self.direct and _PLAIN.fullmatch(text)
-        if plain:
-            letters, marks = plain.groups()
-            for part, encode in ((letters, self._letters), (marks, self._whole)):
-                if part not in self.parts:
-                    self.parts[part] = encode(part)
-                self.ids.extend(self.parts[part])
+        if self.direct and word.isalpha():  # true of A-Z and a-z only
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
         else:
-            self.ids.extend(self._whole(text))
+            text = word.decode()
+            ids = self._letters(text) if self.direct and _LETTERS.fullmatch(text) else self._whole(text)
+        self.ids.extend(ids)
         self.ends.append(len(self.ids))
         self[word] = number = len(self)
         return number
@@ -79,7 +75,8 @@ class WordIds(dict):
             end = space.start() if space else len(text)
             if len(self) > WORDS_HELD:
                 self.forget()
-            words = text[at:end].split()
+            part = text[at:end]
+            words = (_MARK.sub(rb" \1", part) if self.direct else part).split()
             numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
             ends = np.frombuffer(self.ends, np.int64)
             size = ends[numbers + 1] - ends[numbers]
