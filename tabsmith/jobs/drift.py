@@ -52,7 +52,7 @@ def compare_columns(train: DataFrame, score: DataFrame, dataset: str, skip: str)
         report = totals.join(apart, KEYS, "left").select(
             *KEYS, F.try_divide("mt", F.col("mt") + F.col("nt")).alias("train_missing"), F.try_divide("ms", F.col("ms") + F.col("ns")).alias("score_missing"),
             F.try_divide("new", "ns").alias("unseen"),
-            F.least("distance", F.lit(1.0)).alias("distance"))  # sums of shares may end a hair above 1
+            F.when(F.col("distance") > 1, 1.0).otherwise(F.col("distance")).alias("distance"))  # sums of shares may end a hair above 1
         out = report if out is None else out.unionByName(report)
     return out
 

@@ -116,7 +116,7 @@ def boost_oblivious(spark, data_dir):
     cuts = B.quantile_cuts(train, d)
     blocks = B.make_blocks(train, cuts, fold_col="fold")
     cfg = FA.boost_config("boost_oblivious", OBLIVIOUS_TUNED, OBLIVIOUS_TUNED["iterations"], fold=0)
-    model = BO.train_many(blocks, cuts, [cfg], d)[0]
+    model = B.train(blocks, lambda held, configs: BO.train_many(held, cuts, configs, d), [cfg])[0]
     blocks.unpersist()
     return _prob_pred(BO.predict_boost(model, score_frame(spark, data_dir), ID))
 
@@ -144,7 +144,8 @@ def logloss_curve(spark, data_dir):
     cuts = B.quantile_cuts(train, d)
     blocks = B.make_blocks(train, cuts)
     params = {k: v for k, v in OBLIVIOUS_TUNED.items() if k != "od_wait"}
-    model = BO.train_many(blocks, cuts, [FA.boost_config("boost_oblivious", params, params["iterations"])], d)[0]
+    config = FA.boost_config("boost_oblivious", params, params["iterations"])
+    model = B.train(blocks, lambda held, configs: BO.train_many(held, cuts, configs, d), [config])[0]
     blocks.unpersist()
     rows = [(i, float(v)) for i, v in enumerate(model.train_loss[1:])]
     return spark.createDataFrame(rows, "iter int, logloss double")
@@ -218,7 +219,7 @@ def relu_net_train(spark, data_dir, steps: int = 500):
     """Loss before each full-batch step of relu(X W1) W2 on one-hot targets (seed 0)."""
     train = train_frame(spark, data_dir)
     blocks = B.make_blocks(train, None, dense=True)
-    losses = NN.relu_net_curve(blocks, len(FEATURES), steps=steps)
+    losses = B.train(blocks, lambda held, runs: [NN.relu_net_curve(held, len(FEATURES), steps=n) for n in runs], [steps])[0]
     blocks.unpersist()
     return spark.createDataFrame([(i, v) for i, v in enumerate(losses)], "step int, loss double")
 
@@ -228,7 +229,7 @@ def train_best_epoch(spark, data_dir):
     One row per epoch and phase with loss and accuracy; is_best marks the kept epoch."""
     train = S.stratified_folds(train_frame(spark, data_dir), ID, "label", 5, 1001)
     blocks = B.make_blocks(train, None, fold_col="fold", dense=True)
-    history, best, _ = NN.best_epoch_training(blocks, len(FEATURES))
+    history, best, _ = B.train(blocks, lambda held, seeds: [NN.best_epoch_training(held, len(FEATURES), seed=s) for s in seeds], [3])[0]
     blocks.unpersist()
     rows = [(e, ph, lo, ac, e == best) for e, ph, lo, ac in history]
     return spark.createDataFrame(rows, "epoch int, phase string, loss double, accuracy double, is_best boolean")

@@ -27,17 +27,8 @@ from tabsmith.sources import sinks
 
 ID = MJ.ID
 SEARCH_SEED = 1001
-BOOST_ROUNDS = 20
-# Smaller preset spaces of the families, used when a tournament tunes all six.
-TOURNAMENT_SPACES = {
-    "random_forest": {"depth": FA.irange(3, 100)},
-    "gradient_boosting": {"rate": [0.05, 0.001]},
-    "svm_rbf": FA.SPACES["svm_rbf"],
-    "soft_voting": FA.SPACES["soft_voting"],
-    "mlp": {"alpha": [1e-5, 1e-4, 1e-3], "solver": ["adam"]},
-    "adaboost": {"algorithm": ["SAMME", "SAMME.R"]},
-}
-TOURNAMENT_DRAWS = 2
+BOOST_ROUNDS = 100
+TOURNAMENT_DRAWS = 10
 TOURNAMENT_FOLDS = 3
 LEADERBOARD_SCHEMA = "family string, params string, cv_score double, holdout_score double, is_winner boolean"
 
@@ -101,8 +92,7 @@ def tournament_holdout_rows(spark, train: DataFrame, id_col: str, metric: str =
     hard_metric = "roc_auc_hard" if metric == "roc_auc" else metric
     rows = []
     for fam in families:
-        space = TOURNAMENT_SPACES[fam]
-        cands = FA.grid(space) if FA.grid_size(space) <= TOURNAMENT_DRAWS else FA.draw(space, TOURNAMENT_DRAWS, SEARCH_SEED)
+        cands = FA.draw(FA.SPACES[fam], TOURNAMENT_DRAWS, SEARCH_SEED)
         report, best, fitted = SE.search(fam, cands, part, id_col, TOURNAMENT_FOLDS, metric, BOOST_ROUNDS)
         cv = report.where("is_best").select("mean_score").collect()[0][0]
         pred = FA.holdout_predictions(fitted, hold).withColumn("_g", F.lit(1))
@@ -292,7 +282,7 @@ def sequential_search_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = sequential_trials()
     # The half that is scored must not decide when training stops.
     configs = [FA.boost_config("boost_oblivious", {**t, "od_wait": 0}, t["iterations"], seed=i, fold=1) for i, t in enumerate(trials)]
-    models = BO.train_many(blocks, cuts, configs, d)
+    models = B.train(blocks, lambda held, chosen: BO.train_many(held, cuts, chosen, d), configs)
     blocks.unpersist()
     hold = split.where("is_test")
     rows = []

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from tabsmith.session import ship_package
 ROW_KEY_SEED = 90210
 CHECKPOINT_EVERY = 20
 TARGET_BLOCK_BYTES = 64 << 20
-MIN_BLOCK_ROWS = 2000
+MIN_BLOCK_CELLS = 1_000_000
 
 
 def quantile_cuts(df: DataFrame, n_features: int, bins: int = 32, accuracy: int = 10000) -> list[np.ndarray]:
@@ -63,13 +64,13 @@ def make_blocks(df: DataFrame, cuts: list[np.ndarray] | None, fold_col: str | No
     cols.append(F.col(fold_col).cast("int").alias("fold") if fold_col else F.lit(-1).alias("fold"))
     src = df.select(*cols)
     # Size partitions for the blocks, not for the upstream shuffle: at most TARGET_BLOCK_BYTES
-    # of features, and all cores busy as long as each has MIN_BLOCK_ROWS rows to work on. Rows
+    # of features, and all cores busy as long as each has MIN_BLOCK_CELLS values to work on. Rows
     # are placed and sorted by their key, so a block that is rebuilt after a lost executor has
     # the same rows in the same order as the state that belongs to it.
     n_rows = src.count()
     width = len(df.select("x").first()[0]) if n_rows else 1
     parts = max(1, math.ceil(n_rows * width * (9 if dense else 1) / TARGET_BLOCK_BYTES))
-    parts = max(parts, min(df.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_BLOCK_ROWS))
+    parts = max(parts, min(df.sparkSession.sparkContext.defaultParallelism, n_rows * width // MIN_BLOCK_CELLS))
     src = src.repartition(parts, "key").sortWithinPartitions("key", "y")
     ship_package(df.sparkSession)
 
@@ -102,6 +103,49 @@ def uniform(key: np.ndarray, seed: int, step: int) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
+class HeldBlocks(list):
+    """Blocks inside one task, with the methods of an RDD that the trainers use."""
+
+    def map(self, fn):
+        return HeldBlocks(fn(b) for b in self)
+
+    def zip(self, other):
+        return HeldBlocks(zip(self, other))
+
+    def treeReduce(self, fn, depth=2):
+        return reduce(fn, self)
+
+    def persist(self, level=None):
+        return self
+
+    unpersist = checkpoint = persist
+
+
+def train(blocks, trainer, configs: list) -> list:
+    """Results of ``trainer(blocks, configs)``, one for each config.
+
+    A trainer reads the blocks once for each of its steps, which may be thousands. A table of one
+    partition needs no other task's sums, so all steps run in a single task there, and the
+    configs are dealt out over tasks that each read the one partition. On a larger table all
+    configs share the passes, each of which is a job over all partitions. Both give the same
+    models."""
+    if blocks.getNumPartitions() > 1:
+        return trainer(blocks, configs)
+    sc = blocks.context
+    tasks = max(1, min(len(configs), sc.defaultParallelism))
+    dealt = sc.parallelize([list(range(t, len(configs), tasks)) for t in range(tasks)], tasks)
+
+    def run(pairs):
+        chosen, held = None, HeldBlocks()
+        for chosen, block in pairs:
+            held.append(block)
+        if chosen is not None:
+            yield from zip(chosen, trainer(held, [configs[i] for i in chosen]))
+
+    found = dict(dealt.cartesian(blocks).mapPartitions(run).collect())
+    return [found[i] for i in range(len(configs))]
+
+
 class RoundState:
     """Per-row state RDD zipped with static blocks, replaced every round."""
 
@@ -136,3 +180,14 @@ class RoundState:
 def tree_sum(rdd, fn):
     """Sum of fn(block, state) arrays over all blocks, by a tree of partial sums."""
     return rdd.map(fn).treeReduce(lambda a, b: a + b, depth=2)
+
+
+def training_rows(blk: dict, fold: int | None) -> np.ndarray:
+    """Mask of the block's rows that aren't in the held-out fold."""
+    return np.ones(len(blk["y"]), bool) if fold is None else blk["fold"] != fold
+
+
+def class_balance(blocks, folds: list) -> np.ndarray:
+    """For each held-out fold, the weights n / (2 n_y) of both classes in the other rows."""
+    counts = tree_sum(blocks, lambda blk: np.stack([np.bincount(blk["y"][training_rows(blk, f)].astype(int), minlength=2) for f in folds]))
+    return counts.sum(axis=1, keepdims=True) / (2 * np.maximum(counts, 1))

@@ -26,6 +26,7 @@ from tabsmith.session import ship_package
 
 MAX_DEPTH = 12
 BINS = 32
+HISTOGRAM_BUDGET_BYTES = 256 << 20
 
 
 @dataclass
@@ -159,10 +160,10 @@ def _hist_pass(state: B.RoundState, jobs: list[_Job], d: int, first: bool):
             plan.append(None)
             continue
         steps = 64 if jb.cfg.policy == "leafwise" else jb.level
-        plan.append((jb.cfg, jb.tree.arrays(), steps, np.asarray(jb.open, np.int32), len(jb.trees)))
+        plan.append((jb.cfg, jb.tree.arrays(), steps, np.asarray(jb.open, np.int32), len(jb.trees), jb.cols))
     folds = [jb.cfg.fold for jb in jobs]
     live = [not jb.done for jb in jobs]
-    sizes = [0 if p is None else len(p[3]) * d * BINS * 3 for p in plan]
+    sizes = [0 if p is None else len(p[3]) * len(p[5]) * BINS * 3 for p in plan]
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     n_loss = 4 * len(jobs)
     total = int(offsets[-1]) + n_loss
@@ -186,7 +187,8 @@ def _hist_pass(state: B.RoundState, jobs: list[_Job], d: int, first: bool):
                 out[base + 3] += held.sum()
             if p is None:
                 continue
-            cfg, arrays, steps, open_nodes, r = p
+            cfg, arrays, steps, open_nodes, r, cols = p
+            k = len(cols)
             w = _row_weights(blk, cfg, r)
             node = route(bins, arrays, steps)
             slot_of = np.full(len(arrays[0]) + 1, -1, np.int32)
@@ -199,13 +201,13 @@ def _hist_pass(state: B.RoundState, jobs: list[_Job], d: int, first: bool):
             h = (prob * (1 - prob))[use] * w[use]
             ones = np.ones(int(use.sum()))
             s = slot[use].astype(np.int64)
-            idx = (s[:, None] * d + np.arange(d)[None, :]) * BINS + bins[use].astype(np.int64)
-            size = len(open_nodes) * d * BINS
+            idx = (s[:, None] * k + np.arange(k)) * BINS + bins[np.ix_(use, cols)]
+            size = len(open_nodes) * k * BINS
             flat = idx.ravel()
             o = int(offsets[m])
-            out[o:o + size] += np.bincount(flat, weights=np.repeat(g, d), minlength=size)
-            out[o + size:o + 2 * size] += np.bincount(flat, weights=np.repeat(h, d), minlength=size)
-            out[o + 2 * size:o + 3 * size] += np.bincount(flat, weights=np.repeat(ones, d), minlength=size)
+            out[o:o + size] += np.bincount(flat, weights=np.repeat(g, k), minlength=size)
+            out[o + size:o + 2 * size] += np.bincount(flat, weights=np.repeat(h, k), minlength=size)
+            out[o + 2 * size:o + 3 * size] += np.bincount(flat, weights=np.repeat(ones, k), minlength=size)
         return out
 
     res = B.tree_sum(state.zipped(), fn)
@@ -214,30 +216,35 @@ def _hist_pass(state: B.RoundState, jobs: list[_Job], d: int, first: bool):
         if p is None:
             hists.append(None)
             continue
-        k = len(p[3])
-        size = k * d * BINS
+        shape = (len(p[3]), len(p[5]), BINS)
+        size = math.prod(shape)
         o = int(offsets[m])
-        hists.append(tuple(res[o + i * size:o + (i + 1) * size].reshape(k, d, BINS) for i in range(3)))
+        hists.append(tuple(res[o + i * size:o + (i + 1) * size].reshape(shape) for i in range(3)))
     losses = res[int(offsets[-1]):].reshape(len(jobs), 4)
     return hists, losses
 
 
 def _grow_step(jb: _Job, hist, max_depth: int):
-    """Apply one pass of histograms to the job's tree; updates open nodes."""
+    """Apply one pass of histograms to the job's tree; updates open nodes.
+
+    The sums on both sides of a split are the children's sums, so leaves need no pass."""
     cfg, tree = jb.cfg, jb.tree
     G, H, C = hist
-    lam = cfg.lam
-    for s, node in enumerate(jb.open):
-        Gs, Hs = G[s, 0].sum(), H[s, 0].sum()
-        tree.value[node] = float(-cfg.rate * Gs / (Hs + lam)) if Hs + lam > 0 else 0.0
-    gain = _split_gain(G, H, C, lam, cfg.gamma, cfg.min_child_weight, cfg.min_data_in_leaf)
-    mask = np.full(gain.shape[1], False)
-    mask[jb.cols] = True
-    gain[:, ~mask, :] = -np.inf
+    if jb.level == 0:
+        tree.value[0] = _leaf_value(cfg, G[0, 0].sum(), H[0, 0].sum())
+    gain = _split_gain(G, H, C, cfg.lam, cfg.gamma, cfg.min_child_weight, cfg.min_data_in_leaf)
+
+    def split(s: int, node: int, f: int, t: int, worth: float) -> list[int]:
+        """Split an open node; returns its children that have rows."""
+        _split(tree, node, int(jb.cols[f]), t, worth)
+        below, left = [], slice(0, t + 1)
+        for child, side in ((tree.left[node], left), (tree.right[node], slice(t + 1, None))):
+            tree.value[child] = _leaf_value(cfg, G[s, f, side].sum(), H[s, f, side].sum())
+            if C[s, f, side].sum():
+                below.append(child)
+        return below
+
     new_open = []
-    if jb.level >= max_depth and cfg.policy != "leafwise":
-        jb.open = []
-        return
     if cfg.policy == "oblivious":
         total = np.where(np.isfinite(gain), gain, 0.0).sum(axis=0)
         any_ok = np.isfinite(gain).any(axis=0)
@@ -249,33 +256,37 @@ def _grow_step(jb: _Job, hist, max_depth: int):
         if not np.isfinite(total[f, t]):
             jb.open = []
             return
-        for node in jb.open:
-            _split(tree, node, int(f), int(t), float(total[f, t]) / max(1, len(jb.open)))
-            new_open += [tree.left[node], tree.right[node]]
+        for s, node in enumerate(jb.open):
+            new_open += split(s, node, f, int(t), float(total[f, t]) / len(jb.open))
     elif cfg.policy == "leafwise":
-        jb.pending = getattr(jb, "pending", {})
         for s, node in enumerate(jb.open):
-            gs = gain[s]
-            f, t = np.unravel_index(np.argmax(gs), gs.shape)
-            jb.pending[node] = (float(gs[f, t]), int(f), int(t), _depth_of(tree, node))
-        cands = [(g, n, f, t) for n, (g, f, t, dep) in jb.pending.items() if np.isfinite(g) and g > 0 and dep < max_depth]
-        if not cands or jb.leaves >= cfg.num_leaves:
+            f, t = np.unravel_index(np.argmax(gain[s]), gain[s].shape)
+            sums = [(G[s, f, a].sum(), H[s, f, a].sum()) for a in (slice(0, t + 1), slice(t + 1, None))]
+            jb.pending[node] = (float(gain[s, f, t]), int(jb.cols[f]), int(t), _depth_of(tree, node), sums)
+        cands = [(g, n) for n, (g, _, _, depth, _) in jb.pending.items() if np.isfinite(g) and g > 0 and depth < max_depth]
+        if not cands:
             jb.open = []
             return
-        g, node, f, t = max(cands)
-        del jb.pending[node]
+        g, node = max(cands)
+        _, f, t, _, sums = jb.pending.pop(node)
         _split(tree, node, f, t, g)
         jb.leaves += 1
         new_open = [tree.left[node], tree.right[node]]
+        for child, (side_g, side_h) in zip(new_open, sums):
+            tree.value[child] = _leaf_value(cfg, side_g, side_h)
+        if jb.leaves >= cfg.num_leaves:
+            new_open = []
     else:
         for s, node in enumerate(jb.open):
-            gs = gain[s]
-            f, t = np.unravel_index(np.argmax(gs), gs.shape)
-            if np.isfinite(gs[f, t]) and gs[f, t] > 0:
-                _split(tree, node, int(f), int(t), float(gs[f, t]))
-                new_open += [tree.left[node], tree.right[node]]
-    jb.open = new_open
+            f, t = np.unravel_index(np.argmax(gain[s]), gain[s].shape)
+            if np.isfinite(gain[s, f, t]) and gain[s, f, t] > 0:
+                new_open += split(s, node, f, int(t), float(gain[s, f, t]))
     jb.level += 1
+    jb.open = [] if jb.level >= max_depth and cfg.policy != "leafwise" else new_open
+
+
+def _leaf_value(cfg: BoostConfig, g: float, h: float) -> float:
+    return float(-cfg.rate * g / (h + cfg.lam)) if h + cfg.lam > 0 else 0.0
 
 
 def _depth_of(tree: Tree, node: int) -> int:
@@ -405,6 +416,32 @@ def train_many(blocks, cuts, configs: list[BoostConfig], d: int) -> list[BoostMo
     return models
 
 
+def histogram_chunks(configs: list, n_rows: int, d: int) -> list[list]:
+    """Group lockstep models so one pass's histograms stay within a fixed byte budget.
+
+    A model's open nodes per level are bounded by 2^depth, by its leaf cap and by
+    the rows available, so its worst case is known before training.
+    """
+    chunks, cur, used = [], [], 0
+    for c in configs:
+        if c.policy == "oblivious":
+            nodes = 2 ** c.used_depth()
+        elif c.policy == "leafwise":
+            nodes = min(c.num_leaves, max(1, n_rows // max(1, c.min_data_in_leaf)))
+        else:
+            # Children need H >= min_child_weight and h <= 1/4 per unit-weight row.
+            nodes = min(2 ** c.used_depth(), max(1, math.ceil(n_rows / (4 * max(c.min_child_weight, 0.25)))))
+        size = nodes * d * BINS * 3 * 8
+        if cur and used + size > HISTOGRAM_BUDGET_BYTES:
+            chunks.append(cur)
+            cur, used = [], 0
+        cur.append(c)
+        used += size
+    if cur:
+        chunks.append(cur)
+    return chunks
+
+
 def probabilities(model: BoostModel, X: np.ndarray) -> np.ndarray:
     """Positive-class probabilities of a matrix of raw feature rows."""
     return _sigmoid(model.margin(B.bin_matrix(X, model.cuts)))
@@ -437,9 +474,9 @@ class Stump:
     alpha: float
 
 
-def train_adaboost(blocks, cuts, d: int, rounds: int = 50, algorithm: str = "SAMME") -> list[Stump]:
-    """AdaBoost with depth-1 trees; one weighted histogram pass per round."""
-    state = B.RoundState(blocks, lambda blk: {"w": np.ones(blk["y"].shape[0])})
+def train_adaboost(blocks, cuts, d: int, rounds: int = 50, algorithm: str = "SAMME", fold: int | None = None) -> list[Stump]:
+    """AdaBoost with depth-1 trees on the rows outside ``fold``; one weighted histogram pass per round."""
+    state = B.RoundState(blocks, lambda blk: {"w": B.training_rows(blk, fold).astype(float)})
     stumps: list[Stump] = []
     total_rows = None
     for r in range(rounds):

@@ -2,9 +2,8 @@
 
 Every classifier is an unfitted spec (family + parameters) whose ``fit`` trains on
 a distributed DataFrame and returns a fitted model whose ``predict`` gives
-(id, probability, prediction) with prediction = probability > 0.5. Built-in
-``pyspark.ml`` estimators do the work where Spark has one; Gaussian naive Bayes
-is closed-form aggregation; the kernel SVM uses random Fourier features.
+(id, probability, prediction) with prediction = probability > 0.5. Gaussian naive Bayes
+is closed-form aggregation; the others train in passes over cached blocks.
 """
 
 from __future__ import annotations
@@ -15,23 +14,18 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabsmith.operators import blocks as B
-from tabsmith.operators.splits import balanced_weights
+from tabsmith.operators import forest as FO
+from tabsmith.operators import linear as LI
 from tabsmith.session import ship_package
 
 MAX_TREE_DEPTH = 30
 
 
-def with_balanced_weights(train: DataFrame) -> DataFrame:
-    return balanced_weights(train, "label", "weight")
-
-
 def _out(df: DataFrame, id_col: str, prob: Column) -> DataFrame:
     p = prob.cast("double")
     return df.select(F.col(id_col), p.alias("probability")).withColumn(
@@ -57,40 +51,11 @@ class Fitted:
 # ------------------------------------------------------------------ logistic regression
 
 
-def fit_logistic(train: DataFrame, id_col: str, C: float = 1.0, max_iter: int = 50) -> Fitted:
-    """Class-balanced L2 logistic regression: minimise C * sum(w * logloss) + ||beta||^2 / 2.
-
-    The intercept is penalised like a weight. Newton steps: each is one pass that returns the
-    loss, its slope and its curvature; a step that raises the loss is halved.
-    """
+def fit_logistic(train: DataFrame, id_col: str, C: float = 1.0) -> Fitted:
+    """Class-balanced L2 logistic regression; see ``linear.train_linear``."""
     blocks = B.make_blocks(train, None, dense=True)
-    d = len(train.select("x").first()[0]) + 1
-    counts = B.tree_sum(blocks, lambda b: np.bincount(b["y"].astype(int), minlength=2).astype(float))
-    balance = counts.sum() / (2 * np.maximum(counts, 1))
-
-    def measure(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        def fn(b):
-            X = np.column_stack([b["X"], np.ones(len(b["y"]))])
-            z, w = X @ beta, C * balance[b["y"].astype(int)]
-            p = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
-            loss = (w * (np.logaddexp(0, z) - b["y"] * z)).sum()
-            return np.concatenate([[loss], X.T @ (w * (p - b["y"])), ((X * (w * p * (1 - p))[:, None]).T @ X).ravel()])
-
-        out = B.tree_sum(blocks, fn)
-        return out[0] + beta @ beta / 2, out[1:d + 1] + beta, out[d + 1:].reshape(d, d) + np.eye(d)
-
-    beta = np.zeros(d)
-    loss, slope, curve = measure(beta)
-    step = np.linalg.solve(curve, slope)
-    for _ in range(max_iter):
-        trial = measure(beta - step)
-        if trial[0] > loss + 1e-9 * abs(loss):
-            step = step / 2
-            continue
-        beta, (loss, slope, curve) = beta - step, trial
-        step = np.linalg.solve(curve, slope)
-        if np.abs(step).max() < 1e-9:
-            break
+    d = len(train.select("x").first()[0])
+    beta = B.train(blocks, lambda held, configs: LI.train_linear(held, configs, d), [LI.LinearConfig("logistic", C)])[0]
     blocks.unpersist()
     return Fitted("logistic_regression", {"C": C}, {"weights": beta[:-1].tolist(), "intercept": float(beta[-1])}, id_col)
 
@@ -115,18 +80,29 @@ def forest_params(trees: int = 100, max_features: int = 10, min_samples_split: i
 
 def fit_forest(train: DataFrame, id_col: str, seed: int = 1, **kw) -> Fitted:
     """Class-balanced forest; depth above 30 is clamped (reported as depth)."""
-    n_features = len(train.select("x").first()[0])
-    p = forest_params(n_features=n_features, **kw)
-    rf = RandomForestClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight", numTrees=p["trees"], maxDepth=p["depth"],
-        featureSubsetStrategy=str(p["max_features"]), minInstancesPerNode=max(1, math.ceil(p["min_samples_split"] / 2)),
-        seed=seed, maxBins=32,
-    )
-    return Fitted("random_forest", p, rf.fit(with_balanced_weights(train)), id_col)
+    d = len(train.select("x").first()[0])
+    p = forest_params(n_features=d, **kw)
+    cuts = B.quantile_cuts(train, d)
+    blocks = B.make_blocks(train, cuts)
+    config = FO.ForestConfig(p["trees"], p["max_features"], p["min_samples_split"], p["depth"], seed)
+    model = B.train(blocks, lambda held, configs: FO.train_forests(held, cuts, configs, d), [config])[0]
+    blocks.unpersist()
+    return Fitted("random_forest", p, model, id_col)
+
+
+def matrix_column(fn):
+    """Column function: ``fn`` of the matrix of rows in an array column, one number for each row."""
 
+    @F.pandas_udf(T.DoubleType())
+    def apply(xs: pd.Series) -> pd.Series:
+        return pd.Series(fn(np.stack(xs.to_numpy()).astype(np.float64)) if len(xs) else [], dtype=float)
 
-def _predict_vector_prob(m: Fitted, df: DataFrame) -> DataFrame:
-    return _out(m.model.transform(df), m.id_col, vector_to_array("probability")[1])
+    return apply
+
+
+def _predict_forest(m: Fitted, df: DataFrame) -> DataFrame:
+    ship_package(df.sparkSession)
+    return _out(df, m.id_col, matrix_column(m.model.proba)("x"))
 
 
 # ------------------------------------------------------------------ Gaussian naive Bayes
@@ -177,50 +153,42 @@ def _predict_nb(m: Fitted, df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ kernel SVM (random features)
 
 
-def _rff_udf(W: np.ndarray, b: np.ndarray):
-    scale = math.sqrt(2.0 / W.shape[1])
+@dataclass
+class FourierMap:
+    """Random features whose products approximate the kernel exp(-gamma ||x - y||^2)."""
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def rff(xs: pd.Series) -> pd.Series:
-        X = np.stack(xs.to_numpy()) if len(xs) else np.zeros((0, W.shape[0]))
-        Z = scale * np.cos(X @ W + b)
-        return pd.Series(list(Z))
+    d: int
+    dim: int = 300
+    gamma: float = 0.001
+    seed: int = 7
 
-    return rff
+    def __call__(self, X: np.ndarray) -> np.ndarray:
+        rng = np.random.default_rng(self.seed)
+        W, b = rng.normal(0.0, math.sqrt(2 * self.gamma), size=(self.d, self.dim)), rng.uniform(0, 2 * math.pi, size=self.dim)
+        return math.sqrt(2.0 / self.dim) * np.cos(X @ W + b)
 
 
-def _fourier_map(d: int, dim: int, gamma: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(seed)
-    return rng.normal(0.0, math.sqrt(2 * gamma), size=(d, dim)), rng.uniform(0, 2 * math.pi, size=dim)
+def svm_margins(model: dict, X: np.ndarray) -> np.ndarray:
+    return FourierMap(**model["map"])(X) @ np.asarray(model["weights"]) + model["intercept"]
 
 
 def fit_svm_rbf(train: DataFrame, id_col: str, C: float = 1.0, gamma: float = 0.001, dim: int = 300, seed: int = 7) -> Fitted:
     """RBF-kernel SVM approximated by a random Fourier feature map of dimension ``dim``
-    (W ~ N(0, 2 gamma), b ~ U(0, 2 pi)) and a class-balanced linear SVM on it."""
-    d = len(train.select("x").first()[0])
-    ship_package(train.sparkSession)
-    rff = _rff_udf(*_fourier_map(d, dim, gamma, seed))
-    weighted = with_balanced_weights(train).withColumn("z", array_to_vector(rff("x")))
-    total_w = weighted.agg(F.sum("weight")).collect()[0][0]
-    svc = LinearSVC(featuresCol="z", labelCol="label", weightCol="weight", regParam=1.0 / (C * total_w),
-                    standardization=False, maxIter=200, fitIntercept=True)
-    params = {"C": C, "gamma": gamma, "kernel": "rbf", "dim": dim, "features": d, "seed": seed}
-    return Fitted("svm_rbf", params, svc.fit(weighted), id_col, {"rff": rff})
-
-
-def load_svm(spark, params: dict, path: str, id_col: str) -> Fitted:
-    """A saved SVM; its feature map is made again from its size and seed."""
-    ship_package(spark)
-    rff = _rff_udf(*_fourier_map(params["features"], params["dim"], params["gamma"], params["seed"]))
-    return Fitted("svm_rbf", params, LinearSVCModel.load(path), id_col, {"rff": rff})
+    (W ~ N(0, 2 gamma), b ~ U(0, 2 pi)) and a class-balanced linear SVM (squared hinge) on it."""
+    mapping = FourierMap(len(train.select("x").first()[0]), dim, gamma, seed)
+    blocks = B.make_blocks(train, None, dense=True)
+    beta = B.train(blocks, lambda held, configs: LI.train_linear(held, configs, dim, mapping), [LI.LinearConfig("squared_hinge", C)])[0]
+    blocks.unpersist()
+    model = {"map": mapping.__dict__, "weights": beta[:-1].tolist(), "intercept": float(beta[-1])}
+    return Fitted("svm_rbf", {"C": C, "gamma": gamma, "kernel": "rbf"}, model, id_col)
 
 
 def _predict_svm(m: Fitted, df: DataFrame) -> DataFrame:
-    scored = m.model.transform(df.withColumn("z", array_to_vector(m.extra["rff"]("x"))))
-    margin = vector_to_array("rawPrediction")[1]
-    out = scored.select(m.id_col, margin.alias("margin")).withColumn("prediction", (F.col("margin") > 0).cast("int"))
+    ship_package(df.sparkSession)
+    model = m.model
+    out = df.select(m.id_col, matrix_column(lambda X: svm_margins(model, X))("x").alias("margin"))
     # A probability-like score for ranking metrics: the logistic of the margin.
-    return out.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
+    return out.withColumn("prediction", (F.col("margin") > 0).cast("int")).withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
 
 
 # ------------------------------------------------------------------ soft voting
@@ -240,7 +208,7 @@ def _predict_voting(m: Fitted, df: DataFrame) -> DataFrame:
 
 PREDICTORS = {
     "logistic_regression": _predict_logistic,
-    "random_forest": _predict_vector_prob,
+    "random_forest": _predict_forest,
     "gaussian_nb": _predict_nb,
     "svm_rbf": _predict_svm,
     "soft_voting": _predict_voting,

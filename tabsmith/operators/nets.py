@@ -51,7 +51,7 @@ class NetConfig:
     activation: str = "relu"
     alpha: float = 1e-4
     solver: str = "adam"
-    iterations: int = 60
+    iterations: int = 2000  # a limit for safety; training ends when the loss stops falling
     rate: float | None = None
     seed: int = 1
     fold: int | None = None
@@ -117,6 +117,10 @@ def _penalty_mask(cfg: NetConfig, d: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
+LEAST_GAIN = 1e-4  # a step that lowers the best loss by less counts as no progress
+PATIENCE = {"sgd": 10, "adam": 10, "lbfgs": 30}  # steps without progress; lbfgs also tries step sizes
+
+
 @dataclass
 class _Solver:
     cfg: NetConfig
@@ -128,6 +132,14 @@ class _Solver:
     step: float = 1.0
     last: tuple | None = None
     direction: np.ndarray | None = None
+    best: float = np.inf
+    idle: int = 0
+
+    def converged(self, loss: float) -> bool:
+        """Whether the loss has stopped falling."""
+        self.idle = 0 if loss < self.best - LEAST_GAIN else self.idle + 1
+        self.best = min(self.best, loss)
+        return self.idle >= PATIENCE[self.cfg.solver]
 
     def propose(self) -> np.ndarray:
         return self.w if self.direction is None else self.w + self.step * self.direction
@@ -182,6 +194,7 @@ class NetModel:
     d: int
     w: np.ndarray
     loss_curve: list
+    converged: bool = True  # false if training met the limit of its steps
 
     def proba(self, X: np.ndarray) -> np.ndarray:
         return forward(self.cfg, unpack(self.cfg, self.d, self.w), X)[-1][:, 0]
@@ -189,52 +202,47 @@ class NetModel:
     def to_json(self) -> str:
         c = dict(self.cfg.__dict__)
         c["layers"] = list(c["layers"])
-        return json.dumps({"config": c, "d": self.d, "w": self.w.tolist(), "loss_curve": self.loss_curve})
+        return json.dumps({"config": c, "d": self.d, "w": self.w.tolist(), "loss_curve": self.loss_curve,
+                           "converged": self.converged})
 
     @staticmethod
     def from_json(text: str) -> "NetModel":
         o = json.loads(text)
         c = o["config"]
         c["layers"] = tuple(c["layers"])
-        return NetModel(NetConfig(**c), o["d"], np.asarray(o["w"]), o["loss_curve"])
+        return NetModel(NetConfig(**c), o["d"], np.asarray(o["w"]), o["loss_curve"], o["converged"])
 
 
 def train_nets(blocks, configs: list[NetConfig], d: int) -> list[NetModel]:
-    """Full-batch training of every config in lockstep, one pass per iteration."""
+    """Full-batch training of every config in shared passes, one for each step. A model whose loss
+    has stopped falling drops out of the passes."""
     solvers = [_Solver(c, init_weights(c, d)) for c in configs]
     masks = [_penalty_mask(c, d) for c in configs]
-    sizes = [len(s.w) for s in solvers]
-    offsets = np.concatenate([[0], np.cumsum([n + 2 for n in sizes])]).astype(np.int64)
-    curves = [[] for _ in configs]
-    for it in range(max(c.iterations for c in configs)):
-        weights = [s.propose() for s in solvers]
-        folds = [c.fold for c in configs]
-
-        def fn(blk, weights=weights, folds=folds):
-            out = np.zeros(int(offsets[-1]))
-            for m, cfg in enumerate(configs):
-                rows = np.ones(blk["y"].shape[0], bool) if folds[m] is None else blk["fold"] != folds[m]
-                if not rows.any():
-                    continue
-                loss, grad = loss_grad(cfg, d, weights[m], blk["X"][rows], blk["y"][rows])
-                o = int(offsets[m])
-                out[o], out[o + 1] = loss, rows.sum()
-                out[o + 2:o + 2 + sizes[m]] = grad
+    curves: list[list[float]] = [[] for _ in configs]
+    live = list(range(len(configs)))
+    while live:
+        weights = {m: solvers[m].propose() for m in live}
+        ends = np.concatenate([[0], np.cumsum([len(w) + 2 for w in weights.values()])])
+
+        def fn(blk, weights=weights, ends=ends):
+            out = np.zeros(int(ends[-1]))
+            for at, (m, w) in zip(ends, weights.items()):
+                rows = B.training_rows(blk, configs[m].fold)
+                if rows.any():
+                    loss, grad = loss_grad(configs[m], d, w, blk["X"][rows], blk["y"][rows])
+                    out[at], out[at + 1], out[at + 2:at + 2 + len(w)] = loss, rows.sum(), grad
             return out
 
         res = B.tree_sum(blocks, fn)
-        for m, (s, cfg) in enumerate(zip(solvers, configs)):
-            if it >= cfg.iterations:
-                continue
-            o = int(offsets[m])
-            n = max(res[o + 1], 1.0)
-            w = weights[m]
-            pen = cfg.alpha / (2 * n) * float((masks[m] * w * w).sum())
-            loss = res[o] / n + pen
-            grad = res[o + 2:o + 2 + sizes[m]] / n + cfg.alpha / n * masks[m] * w
+        for at, (m, w) in zip(ends, weights.items()):
+            cfg, n = configs[m], max(res[at + 1], 1.0)
+            loss = res[at] / n + cfg.alpha / (2 * n) * float((masks[m] * w * w).sum())
             curves[m].append(float(loss))
-            s.observe(loss, grad)
-    return [NetModel(c, d, s.w, curves[m]) for m, (c, s) in enumerate(zip(configs, solvers))]
+            done = solvers[m].converged(loss)
+            solvers[m].observe(loss, res[at + 2:at + 2 + len(w)] / n + cfg.alpha / n * masks[m] * w)
+            if done or len(curves[m]) >= cfg.iterations:
+                live.remove(m)
+    return [NetModel(c, d, s.w, curve, s.idle >= PATIENCE[c.solver]) for c, s, curve in zip(configs, solvers, curves)]
 
 
 def predict_net(model: NetModel, df: DataFrame, id_col: str) -> DataFrame:

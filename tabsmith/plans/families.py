@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import random
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tabsmith.operators import blocks as B
 from tabsmith.operators import boosting as BO
 from tabsmith.operators import classifiers as CL
+from tabsmith.operators import forest as FO
+from tabsmith.operators import linear as LI
 from tabsmith.operators import nets as NN
 from tabsmith.sources import files
 
@@ -56,6 +59,7 @@ SPACES = {
 
 BOOSTERS = ("boost_depthwise", "boost_oblivious", "boost_leafwise")
 HISTOGRAM_FAMILIES = (*BOOSTERS, "gradient_boosting")  # trained together in shared passes
+DENSE_FAMILIES = ("svm_rbf", "logistic_regression", "gaussian_nb", "soft_voting", "mlp")  # trained on values, not bins alone
 FAMILY_ORDER = ("random_forest", "gradient_boosting", "svm_rbf", "soft_voting", "mlp", "adaboost")
 
 
@@ -117,10 +121,9 @@ def boost_config(family: str, params: dict, rounds: int, seed: int = 0, fold: in
                           early_stopping=bool(params.get("od_wait", 0)) and fold is not None, seed=seed, fold=fold)
 
 
-def net_config(params: dict, fold: int | None = None, iterations: int = 60) -> NN.NetConfig:
+def net_config(params: dict, fold: int | None = None) -> NN.NetConfig:
     return NN.NetConfig(layers=tuple(params.get("layers", (10, 5))), activation=params.get("activation", "relu"),
-                        alpha=params.get("alpha", 1e-4), solver=params.get("solver", "adam"),
-                        iterations=iterations, fold=fold)
+                        alpha=params.get("alpha", 1e-4), solver=params.get("solver", "adam"), fold=fold)
 
 
 def _fitted_boost(family: str, model: BO.BoostModel, id_col: str, params: dict) -> CL.Fitted:
@@ -151,23 +154,92 @@ def fit(family: str, params: dict, train: DataFrame, id_col: str, rounds: int =
         algo = p.get("algorithm", "SAMME.R" if family == "adaboost_samme_r" else "SAMME")
         cuts = B.quantile_cuts(train, d)
         blocks = B.make_blocks(train, cuts)
-        stumps = BO.train_adaboost(blocks, cuts, d, int(p.get("rounds", 50)), algo)
+        stumps = B.train(blocks, lambda held, rounds: [BO.train_adaboost(held, cuts, d, n, algo) for n in rounds], [int(p.get("rounds", 50))])[0]
         blocks.unpersist()
         return CL.Fitted("adaboost", {**p, "algorithm": algo}, {"stumps": stumps, "cuts": cuts, "algorithm": algo}, id_col)
     if family == "mlp":
         blocks = B.make_blocks(train, None, dense=True)
-        model = NN.train_nets(blocks, [net_config(p)], d)[0]
+        model = B.train(blocks, lambda held, configs: NN.train_nets(held, configs, d), [net_config(p)])[0]
         blocks.unpersist()
         return CL.Fitted("mlp", p, model, id_col)
     if family in HISTOGRAM_FAMILIES:
         cuts = B.quantile_cuts(train, d)
         blocks = B.make_blocks(train, cuts)
-        model = BO.train_many(blocks, cuts, [boost_config(family, p, p.get("rounds", rounds), seed)], d)[0]
+        config = boost_config(family, p, p.get("rounds", rounds), seed)
+        model = B.train(blocks, lambda held, configs: BO.train_many(held, cuts, configs, d), [config])[0]
         blocks.unpersist()
         return _fitted_boost(family, model, id_col, p)
     raise ValueError(f"unknown family {family!r}")
 
 
+def fold_trainer(family: str, cuts: list, d: int, n_rows: int, rounds: int, seed: int):
+    """Trainer of one model for each (params, fold), on the rows outside the fold. Each model is a
+    function from a matrix of rows to their scores and hard labels."""
+
+    def linear(blocks, wanted, loss, mapping=None, width=d):
+        return LI.train_linear(blocks, [LI.LinearConfig(loss, float(p.get("C", 1.0)), fold) for p, fold in wanted], width, mapping)
+
+    def forests(blocks, wanted):
+        names = ("trees", "max_features", "min_samples_split", "depth")
+        used = [CL.forest_params(n_features=d, **{k: p[k] for k in names if k in p}) for p, _ in wanted]
+        return FO.train_forests(blocks, cuts, [FO.ForestConfig(**{k: u[k] for k in names}, seed=seed + 1, fold=fold)
+                                               for u, (_, fold) in zip(used, wanted)], d)
+
+    def run(blocks, wanted):
+        if family == "svm_rbf":
+            gammas = {p.get("gamma", 0.001) for p, _ in wanted}
+            found = {}
+            for gamma in gammas:
+                mapping = CL.FourierMap(d, gamma=gamma)
+                mine = [i for i, (p, _) in enumerate(wanted) if p.get("gamma", 0.001) == gamma]
+                found |= {i: (mapping, beta) for i, beta in zip(mine, linear(blocks, [wanted[i] for i in mine], "squared_hinge", mapping, mapping.dim))}
+            return [Scorer("margin", found[i]) for i in range(len(wanted))]
+        if family == "logistic_regression":
+            return [Scorer("logistic", beta) for beta in linear(blocks, wanted, "logistic")]
+        if family == "gaussian_nb":
+            return [Scorer("bayes", m) for m in LI.train_bayes(blocks, [fold for _, fold in wanted])]
+        if family == "random_forest":
+            return [Scorer("proba", m) for m in forests(blocks, wanted)]
+        if family == "soft_voting":
+            members = (linear(blocks, wanted, "logistic"), forests(blocks, wanted), LI.train_bayes(blocks, [fold for _, fold in wanted]))
+            return [Scorer("vote", [Scorer("logistic", a), Scorer("proba", b), Scorer("bayes", c)]) for a, b, c in zip(*members)]
+        if family == "adaboost":
+            algorithms = [p.get("algorithm", "SAMME") for p, _ in wanted]
+            return [Scorer("stumps", (BO.train_adaboost(blocks, cuts, d, int(p.get("rounds", 50)), a, fold), cuts, a))
+                    for a, (p, fold) in zip(algorithms, wanted)]
+        if family == "mlp":
+            return [Scorer("proba", m) for m in NN.train_nets(blocks, [net_config(p, fold) for p, fold in wanted], d)]
+        configs = [boost_config(family, p, p.get("rounds", rounds), seed, fold) for p, fold in wanted]
+        return [Scorer("boost", m) for part in BO.histogram_chunks(configs, n_rows, d) for m in BO.train_many(blocks, cuts, part, d)]
+
+    return run
+
+
+@dataclass
+class Scorer:
+    """A fitted model as a function from a matrix of rows to their scores and hard labels."""
+
+    kind: str
+    model: object
+
+    def __call__(self, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        m = self.model
+        if self.kind == "stumps":
+            return BO.adaboost_proba(m[0], B.bin_matrix(X, m[1]), m[2])
+        if self.kind == "vote":
+            score = sum(member(X)[0] for member in m) / len(m)
+        elif self.kind in ("margin", "logistic"):
+            if self.kind == "margin":
+                mapping, m = m
+                X = mapping(X)
+            score = 1 / (1 + np.exp(-np.clip(X @ m[:-1] + m[-1], -500, 500)))
+        elif self.kind == "bayes":
+            score = LI.bayes_proba(m, X)
+        else:
+            score = BO.probabilities(m, X) if self.kind == "boost" else m.proba(X)
+        return score, score > 0.5
+
+
 def _predict_adaboost(m: CL.Fitted, df: DataFrame) -> DataFrame:
     return BO.predict_adaboost(m.model["stumps"], m.model["cuts"], m.model["algorithm"], df, m.id_col)
 
@@ -187,18 +259,16 @@ CL.PREDICTORS.update({"adaboost": _predict_adaboost, "mlp": _predict_mlp,
 def save(spark, fitted: CL.Fitted, path: str) -> None:
     """Save the unfitted spec (family + parameters), a description and the fitted model.
 
-    Built-in Spark models use their ML writer; the others are stored as JSON text.
+    All models are stored as JSON text.
     Rerunning overwrites the earlier save.
     """
     spec = params_json({"family": fitted.family, "params": fitted.params})
     files.write_text(spark, f"{path}/spec.json", spec)
     files.write_text(spark, f"{path}/description.txt", f"family: {fitted.family}\nparameters: {params_json(fitted.params)}\n")
     m = fitted.model
-    if hasattr(m, "write"):
-        m.write().overwrite().save(f"{path}/model")
-    elif isinstance(m, (BO.BoostModel, NN.NetModel)):
+    if isinstance(m, (BO.BoostModel, NN.NetModel, FO.ForestModel)):
         files.write_text(spark, f"{path}/model.json", m.to_json())
-    elif fitted.family in ("gaussian_nb", "logistic_regression"):
+    elif fitted.family in ("gaussian_nb", "logistic_regression", "svm_rbf"):
         files.write_text(spark, f"{path}/model.json", json.dumps(m))
     elif fitted.family == "adaboost":
         files.write_text(spark, f"{path}/model.json", json.dumps({
@@ -220,14 +290,11 @@ def load_spec(spark, path: str) -> tuple[str, dict]:
 def load_fitted(spark, path: str, id_col: str) -> CL.Fitted:
     """Reload a saved fitted model for scoring."""
     family, params = load_spec(spark, path)
-    if family == "logistic_regression":
-        return CL.Fitted(family, params, json.loads(files.read_text(spark, f"{path}/model.json")), id_col)
-    if family == "svm_rbf":
-        return CL.load_svm(spark, params, f"{path}/model", id_col)
-    if family == "random_forest":
-        from pyspark.ml.classification import RandomForestClassificationModel
-        return CL.Fitted(family, params, RandomForestClassificationModel.load(f"{path}/model"), id_col)
     text = files.read_text(spark, f"{path}/model.json") if files.exists(spark, f"{path}/model.json") else None
+    if family in ("logistic_regression", "svm_rbf"):
+        return CL.Fitted(family, params, json.loads(text), id_col)
+    if family == "random_forest":
+        return CL.Fitted(family, params, FO.ForestModel.from_json(text), id_col)
     if family in HISTOGRAM_FAMILIES:
         return CL.Fitted(family, params, BO.BoostModel.from_json(text), id_col)
     if family == "mlp":

@@ -1,118 +1,57 @@
 """Cross-validated parameter search shared by every family.
 
-Folds come from a ``fold`` column (stratified, hash-based). Boosters and networks
-train every (candidate, fold) pair in lockstep over one cached block set; other
-families fit one Spark ML model per pair. Held-out predictions of all pairs are
-scored by one grouped metric aggregation.
+Folds come from a ``fold`` column (stratified, hash-based). Every (candidate, fold) pair of a
+family trains in the same passes over one cached block set. Held-out predictions of all pairs
+are scored by one grouped metric aggregation.
 """
 
 from __future__ import annotations
 
-import math
+import warnings
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabsmith.operators import blocks as B
-from tabsmith.operators import boosting as BO
-from tabsmith.operators import classifiers as CL
 from tabsmith.operators import metrics as M
-from tabsmith.operators import nets as NN
 from tabsmith.plans import families as FA
-from tabsmith.session import ship_package, workspace
+from tabsmith.session import ship_package
 
 
-HISTOGRAM_BUDGET_BYTES = 256 << 20
-
-
-def histogram_chunks(configs: list, n_rows: int, d: int) -> list[list]:
-    """Group lockstep models so one pass's histograms stay within a fixed byte budget.
-
-    A model's open nodes per level are bounded by 2^depth, by its leaf cap and by
-    the rows available, so its worst case is known before training.
-    """
-    chunks, cur, used = [], [], 0
-    for c in configs:
-        if c.policy == "oblivious":
-            nodes = 2 ** c.used_depth()
-        elif c.policy == "leafwise":
-            nodes = min(c.num_leaves, max(1, n_rows // max(1, c.min_data_in_leaf)))
-        else:
-            # Children need H >= min_child_weight and h <= 1/4 per unit-weight row.
-            nodes = min(2 ** c.used_depth(), max(1, math.ceil(n_rows / (4 * max(c.min_child_weight, 0.25)))))
-        size = nodes * d * BO.BINS * 3 * 8
-        if cur and used + size > HISTOGRAM_BUDGET_BYTES:
-            chunks.append(cur)
-            cur, used = [], 0
-        cur.append(c)
-        used += size
-    if cur:
-        chunks.append(cur)
-    return chunks
-
-
-def _held_out_at_once(train: DataFrame, k: int, models: list, probabilities) -> DataFrame:
-    """Score each row, in one scan, with every candidate's model that held out the row's fold.
-
-    ``models`` lists the k models of each candidate in turn; ``probabilities(model, X)``
-    gives the positive-class probabilities of a matrix of rows."""
-    ship_package(train.sparkSession)
-    n = len(models) // k
+def fold_predictions(family: str, candidates: list[dict], train: DataFrame, id_col: str, k: int,
+                     rounds: int = 20, seed: int = 0) -> DataFrame:
+    """Held-out predictions (cand, fold, label, score, predicted) of every candidate and fold.
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    Every candidate is trained k times, each time without one fold, and all of them share their
+    passes. One scan then scores each row with the candidates' models that held out its fold."""
+    d = len(train.select("x").first()[0])
+    cuts = B.quantile_cuts(train, d)
+    blocks = B.make_blocks(train, cuts, fold_col="fold", dense=family in FA.DENSE_FAMILIES)
+    wanted = [(p, f) for p in candidates for f in range(k)]
+    models = B.train(blocks, FA.fold_trainer(family, cuts, d, train.count(), rounds, seed), wanted)
+    blocks.unpersist()
+    stopped = {FA.params_json(p) for (p, _), m in zip(wanted, models) if not getattr(m.model, "converged", True)}
+    if stopped:
+        warnings.warn(f"{family}: training met its limit of steps before the loss settled for {sorted(stopped)}")
+    n = len(candidates)
+    shared = train.sparkSession.sparkContext.broadcast(models)  # fitted state, not rows
+
+    @F.pandas_udf("array<struct<score:double,predicted:int>>")
     def scores(xs: pd.Series, folds: pd.Series) -> pd.Series:
-        out = np.zeros((len(xs), n))
+        out = [[None] * n for _ in range(len(xs))]
         if len(xs):
             X, fold = np.stack(xs.to_numpy()).astype(np.float64), folds.to_numpy()
             for f in np.unique(fold):
                 rows = np.flatnonzero(fold == f)
                 for c in range(n):
-                    out[rows, c] = probabilities(models[c * k + f], X[rows])
-        return pd.Series(list(out))
-
-    scored = train.select("fold", "label", F.posexplode(scores("x", "fold")).alias("cand", "score"))
-    return scored.select("cand", "fold", "label", "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
-
-
-def _held_out(fitted_predict, df: DataFrame, id_col: str, cand: int, fold: int) -> DataFrame:
-    part = df.where(F.col("fold") == fold)
-    pred = fitted_predict(part).select(id_col, F.col("probability").alias("score"), F.col("prediction").alias("predicted"))
-    return pred.join(part.select(id_col, "label"), id_col).select(
-        F.lit(cand).alias("cand"), F.lit(fold).alias("fold"), "label", "score", "predicted"
-    )
+                    for row, score, label in zip(rows, *shared.value[c * k + f](X[rows])):
+                        out[row][c] = {"score": float(score), "predicted": int(label)}
+        return pd.Series(out)
 
-
-def fold_predictions(family: str, candidates: list[dict], train: DataFrame, id_col: str, k: int,
-                     rounds: int = 20, seed: int = 0) -> DataFrame:
-    """Held-out predictions (cand, fold, label, score, predicted) of every candidate and fold."""
-    d = len(train.select("x").first()[0])
-    if family in FA.HISTOGRAM_FAMILIES:
-        cuts = B.quantile_cuts(train, d)
-        blocks = B.make_blocks(train, cuts, fold_col="fold")
-        configs = [FA.boost_config(family, p, p.get("rounds", rounds), seed, fold=f) for p in candidates for f in range(k)]
-        n_rows = train.count()
-        models = []
-        for chunk in histogram_chunks(configs, n_rows, d):
-            models += BO.train_many(blocks, cuts, chunk, d)
-        blocks.unpersist()
-        return _held_out_at_once(train, k, models, BO.probabilities)
-    elif family == "mlp":
-        blocks = B.make_blocks(train, None, fold_col="fold", dense=True)
-        configs = [FA.net_config(p, fold=f) for p in candidates for f in range(k)]
-        models = NN.train_nets(blocks, configs, d)
-        blocks.unpersist()
-        return _held_out_at_once(train, k, models, NN.NetModel.proba)
-    # One model per (candidate, fold); each part is written to the shared working
-    # folder as it is scored, so the final read has a short plan.
-    out = workspace(train.sparkSession, "fold_predictions")
-    for c, p in enumerate(candidates):
-        for f in range(k):
-            fitted = FA.fit(family, p, train.where(F.col("fold") != f), id_col, rounds, seed)
-            _held_out(fitted.predict, train, id_col, c, f).write.mode("append").parquet(out)
-    return train.sparkSession.read.parquet(out)
+    scored = train.select("fold", "label", F.posexplode(scores("x", "fold")).alias("cand", "s"))
+    return scored.select("cand", "fold", "label", "s.score", "s.predicted")
 
 
 def cv_report(family: str, candidates: list[dict], train: DataFrame, id_col: str, k: int, metric: str,

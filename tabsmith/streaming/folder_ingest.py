@@ -48,3 +48,8 @@ def run(spark: SparkSession, source: str, state: str, max_files: int = 1) -> Non
     query = (events.writeStream.foreachBatch(lambda batch, epoch: apply_batch(batch, epoch, state))
              .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
+    # The batches ran in a session of their own; this one may still know the replaced tables' files.
+    for table in table_report(spark, state).select(*TARGET).collect():
+        name = warehouse.table_ident(*table)
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
