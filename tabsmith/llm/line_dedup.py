@@ -177,36 +177,39 @@ def _keyed(weights: np.ndarray, least: float, min_words: int):
 
 
 def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep lines that have a partner under their key whose SimHash isn't far off. Keys with
-    the same lines get the same new key, so these are compared once. Rows come sorted by key
-    and line; repeated ones count once."""
+    """Lines to compare with each other, under a new key for each such group.
+
+    Of the lines under one key, those whose SimHashes aren't far apart are paired; each pair gets
+    the same key wherever it is met, so it is compared once. Where nearly all are alike, the group
+    stays whole, as pairs would outnumber the lines. Rows come sorted by key and line; repeated
+    ones count once."""
     for table in _groups(batches, "key", 100_000):
         keys, sims, hashes = (table.column(c).to_numpy() for c in ("key", "sim", "hash"))
         new = np.append(True, (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1]))
-        keys, sims, hashes = keys[new], sims[new], hashes[new]
-        keep = np.flatnonzero(_close(sims.view(np.uint64), keys))
-        if not len(keep):
-            continue
-        keys, hashes = keys[keep], hashes[keep]
+        keys, sims, hashes = keys[new], sims[new].view(np.uint64), hashes[new]
         runs = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         size = np.diff(np.append(runs, len(keys)))
-        group = np.add.reduceat(mix(hashes.view(np.uint64)), runs)
-        whole = np.where(size < LARGE_GROUP, group, mix(keys[runs].astype(np.uint64)))  # a large group may come in several tables
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(whole, size).view(np.int64)), pa.array(hashes)], ["key", "hash"])
-
-
-def _close(sims: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Rows that have another row of the same key within MAX_BITS bits."""
-    close = np.zeros(len(keys), bool)
-    runs = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    sizes = np.diff(np.append(runs, len(keys)))
-    for gap in range(1, min(int(sizes.max()), LARGE_GROUP)):
-        at = np.flatnonzero(keys[gap:] == keys[:-gap])
+        group = np.repeat(np.arange(len(runs)), size)
+        small = size < LARGE_GROUP
+        first, second = _close_pairs(sims, np.where(small[group], group, -1 - np.arange(len(group))), int(size[small].max(initial=1)))
+        alike = ~small | (np.bincount(group[first], minlength=len(runs)) > 2 * size)
+        single = ~alike[group[first]]
+        pairs = np.sort(np.stack([hashes[first[single]], hashes[second[single]]], axis=1), axis=1)
+        pair_key = mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64))
+        whole = np.where(small, np.add.reduceat(mix(hashes.view(np.uint64)), runs), mix(keys[runs].astype(np.uint64)))  # a large group may come in several tables
+        kept = alike[group]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.repeat(pair_key, 2), whole[group[kept]]]).view(np.int64)),
+                                          pa.array(np.concatenate([pairs.ravel(), hashes[kept]]))], ["key", "hash"])
+
+
+def _close_pairs(sims: np.ndarray, group: np.ndarray, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows of one group whose SimHashes are within MAX_BITS bits."""
+    found = [np.zeros((2, 0), np.int64)]
+    for gap in range(1, largest):
+        at = np.flatnonzero(group[gap:] == group[:-gap])
         at = at[np.bitwise_count(sims[at + gap] ^ sims[at]) <= MAX_BITS]
-        close[at] = close[at + gap] = True
-    for at, size in zip(runs[sizes >= LARGE_GROUP], sizes[sizes >= LARGE_GROUP]):  # these go on as they are
-        close[at:at + size] = True
-    return close
+        found.append(np.stack([at, at + gap]))
+    return tuple(np.concatenate(found, axis=1))
 
 
 def _array(column: pa.ChunkedArray) -> pa.Array:
