@@ -16,9 +16,9 @@ from tabsmith.sources.tables import read_table
 MIN_WORDS = 3
 PAIR_KEYS = 10
 SIMILARITY = 0.8
-# Lines with an edit similarity of 0.8 have SimHashes about 13 bits apart, in one case of 100 over
-# 21; other lines' are about 30 bits apart.
-MAX_BITS = 22
+# Lines with an edit similarity of 0.8 have SimHashes about 13 bits apart, others about 30. Where one
+# word is exchanged for another all through a long line, they can be further apart and are missed.
+MAX_BITS = 26
 LARGE_GROUP = 64  # groups of at least this size are compared later, in cells
 CELL_LINES = 2000  # more lines than this under one key are compared in several tasks
 
