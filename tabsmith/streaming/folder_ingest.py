@@ -8,6 +8,8 @@ A batch that is run again after a stop writes the same part of the log once more
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,10 @@ def apply_batch(batch: DataFrame, epoch: int, state: str) -> None:
     touched = training_files(spark.read.schema(EVENT_SCHEMA).parquet(f"{state}/events/epoch={epoch}")).select(*TARGET).distinct()
     log = training_files(spark.read.schema(EVENT_SCHEMA).parquet(f"{state}/events/epoch=*"))
     current = landing.snapshot(log.join(touched, TARGET, "left_semi"))
-    tables = warehouse.load_routed(spark, current, f"{state}/parsed/epoch={epoch}", f"{state}/warehouse")
+    work = f"{state}/parsed/epoch={epoch}"
+    # A batch that is run again gets a folder of its own for the files.
+    root = landing.write_files(spark, current, f"{work}/landing-{uuid.uuid4().hex[:12]}")
+    tables = warehouse.load_routed(spark, current, root, work, f"{state}/warehouse")
     tables.write.mode("overwrite").parquet(f"{state}/tables/epoch={epoch}")
 
 

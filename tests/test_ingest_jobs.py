@@ -1,3 +1,7 @@
+import csv
+import datetime
+import io
+
 import pytest
 
 from tabsmith.jobs import csvjobs as C
@@ -6,8 +10,8 @@ from tabsmith.jobs import mixed as X
 from tabsmith.jobs import shape
 from tabsmith.jobs import signal as S
 from tabsmith.jobs import streams
-from tabsmith.sources.csvtext import split_records
-from tabsmith.sources.warehouse import table_ident
+from tabsmith.sources import landing
+from tabsmith.sources.warehouse import parse_files, table_ident
 
 from conftest import assert_same, duck
 
@@ -35,13 +39,73 @@ def test_segments_small(spark, sf001):
     assert_same(S.signal_segments(spark, sf001, 1000), sf001, S.segments_sql(1000))
 
 
-def test_split_records_rules():
-    # Made-up CSV text for the test: BOM, CRLF, doubled quotes, quoted line end, empty field.
-    text = '﻿a,b\r\n"x, ""y"" z",\r\n"multi\nline",2\n'
-    recs = split_records(text)
-    assert recs[0] == {"line": 1, "fields": ["a", "b"]}
-    assert recs[1] == {"line": 2, "fields": ['x, "y" z', None]}
-    assert recs[2] == {"line": 3, "fields": ["multi\nline", "2"]}
+# Made-up file texts for the tests, with all that a CSV file may hold.
+BODIES = {
+    "/landing/a-b/train-0.csv": '\ufeffid,y,"na,me"\r\n007,1,"x, ""y"" z"\r\n8,,\r\n9,n/a," spaced "\r\n1,2\r\n',
+    "/landing/a-b/train-1.csv": 'id,extra,y\n1,"two\nlines, ""quoted\n""",0\n\n2,"",1\n3,4,5,6\n4,last,0',
+    "/landing/a-b/odd näme 50%.csv": "k\n" + "\n".join(f'"{i}\n{i}"' if i % 3 == 0 else str(i) for i in range(200)),
+    "/landing/a-b/empty.csv": "",
+    "/landing/a-b/header.csv": "only,a,header\n",
+}
+
+
+def made_up_uploads(spark, bodies):
+    hour = datetime.datetime(2026, 1, 5)
+    return spark.createDataFrame(
+        [(n, path, hour, hour + datetime.timedelta(hours=n), len(body.encode()), body) for n, (path, body) in enumerate(bodies.items())],
+        "file_id long, path string, modified_at timestamp, landed_at timestamp, size_bytes long, body string")
+
+
+@pytest.fixture
+def made_up_dir(spark, tmp_path):
+    made_up_uploads(spark, BODIES).write.parquet(f"{tmp_path}/landing_files.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("split_bytes", ["100", "128MB"])
+def test_records_equal_pythons_csv_reader(spark, tmp_path, split_bytes):
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        root = landing.write_files(spark, landing.listed_snapshot(made_up_uploads(spark, BODIES)), f"{tmp_path}/files")
+        headers, kept, rejected = parse_files(spark, root, str(tmp_path))
+        got = {(r.path, 0): r.header for r in headers.collect()} | {(r.path, r.line): r.fields for r in kept.collect()}
+        lost = {(r.path, r.line) for r in rejected.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    want, want_lost = {}, set()
+    for path, body in BODIES.items():
+        reader, start, header = csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline="")), 1, None
+        for fields in reader:
+            if fields and header is None:
+                header = want[path, 0] = [f or None for f in fields]
+            elif fields and len(fields) == len(header):
+                want[path, start] = [f or None for f in fields]
+            elif fields:
+                want_lost.add((path, start))
+            start = reader.line_num + 1
+    assert got == want and lost == want_lost
+
+
+def test_shards_append_and_other_files_truncate(spark, made_up_dir):
+    report = {tuple(r) for r in I.ingest_folder(spark, made_up_dir).collect()}
+    assert report == {("a-b", "train", 2, 6, 2)}
+    table = spark.table(table_ident("a-b", "train"))
+    assert table.dtypes == [("id", "bigint"), ("y", "string"), ("na,me", "string"), ("extra", "string")]
+    assert {tuple(r) for r in table.collect()} == {
+        (7, "1", 'x, "y" z', None), (8, None, None, None), (9, "n/a", " spaced ", None),
+        (1, "0", None, 'two\nlines, "quoted\n"'), (2, "1", None, None), (4, "0", None, "last")}
+
+
+def test_reload_leaves_open_readers_alone_and_clashing_names_fail(spark, made_up_dir, tmp_path):
+    I.load_direct(spark, made_up_dir).collect()
+    reader = spark.table(table_ident("a-b", "odd näme 50%"))
+    assert I.load_direct(spark, made_up_dir).where("table_name = 'empty'").collect() == [("a-b", "empty", 0, 0)]
+    assert reader.count() == 200
+    clash = {"/landing/a-b/train.csv": "x\n1\n", "/landing/a_b/train.csv": "x\n2\n"}
+    made_up_uploads(spark, clash).write.parquet(f"{tmp_path}/clash/landing_files.parquet")
+    with pytest.raises(ValueError, match="one catalog table"):
+        I.ingest_folder(spark, f"{tmp_path}/clash")
 
 
 def test_csv_scan_raw_casts_back(spark, sf001):
