@@ -13,6 +13,7 @@ from tabsmith.sources.tables import read_table
 BLOCKS = 1024
 SHARDS = 64
 SEED = 1
+MAX_BROADCAST_SOURCES = 500
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> list[float]:
@@ -129,9 +130,11 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
         "turn", "shard", F.expr("case when room is null then 9223372036854775807 else coalesce(cut, -9223372036854775808) end").alias("cut")))).alias("draws"))
 
     sources = sources.join(home, "k", "left")
+    # Both tables have at most BLOCKS rows a source; sent to every task, they leave texts where they are.
+    small = F.broadcast if len(totals) <= MAX_BROADCAST_SOURCES else lambda df: df
     held = F.struct("source_size", "target", "k", "passes", "filler", "shard", F.col("source").alias("name")).alias("__source")
-    known = docs.drop("mix").withColumn("__order", order).join(sources.select(held), F.col(source_col).cast("string").eqNullSafe(F.col("__source.name")))
-    known = known.join(taken.select(F.struct("k", "block", "draws").alias("__taken")),
+    known = docs.drop("mix").withColumn("__order", order).join(small(sources.select(held)), F.col(source_col).cast("string").eqNullSafe(F.col("__source.name")))
+    known = known.join(small(taken.select(F.struct("k", "block", "draws").alias("__taken"))),
                        (F.col("__source.k") == F.col("__taken.k")) & (F.pmod("__order", F.lit(BLOCKS)) == F.col("__taken.block")), "left")
     drawn = F.filter(F.coalesce("__taken.draws", F.array()), lambda d: F.col("__order") <= d["cut"])
     filler = F.struct(F.col("__source.passes").alias("turn"), F.col("__source.shard").alias("shard"), F.lit(0).cast("long").alias("cut"))

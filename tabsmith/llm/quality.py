@@ -131,12 +131,13 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
 def fit_quality(trusted: DataFrame, unlabelled: DataFrame, prior: float,
                 positives: int = FIT_POSITIVES, background: int = FIT_UNLABELLED) -> QualityModel:
     """Fit on up to ``positives`` trusted and ``background`` unlabelled rows of ``text_features``
-    (column ``x``), chosen by a hash. ``prior`` is the estimated share of good texts among the
+    (column ``x``), chosen by a hash of the row, so that copies of a text with ids of their own
+    count in proportion. ``prior`` is the estimated share of good texts among the
     unlabelled ones. If either side has no rows, every text scores ``prior``."""
     prior = min(max(prior, 0.01), 0.99)
     samples = []
     for rows, most in ((trusted, positives), (unlabelled, background)):
-        sample = rows.select("x").orderBy(F.xxhash64("x")).limit(most).toArrow()
+        sample = rows.orderBy(F.xxhash64(*rows.columns)).limit(most).select("x").toArrow()
         samples.append(_matrix(sample.column(0).combine_chunks()))
     if not len(samples[0]) or not len(samples[1]):
         zero = np.zeros((N_FEATURES, 1))

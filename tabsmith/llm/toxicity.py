@@ -80,9 +80,9 @@ class Chain:
 
 def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, text_col: str = "text",
               fit_rows: int = FIT_ROWS, features: int = FEATURES, folds: int = FOLDS) -> Chain:
-    """Fit a chain on about ``fit_rows`` labelled texts at most, chosen by a hash of the text.
+    """Fit a chain on about ``fit_rows`` labelled texts at most, chosen by a hash of the row.
 
-    ``labelled`` has a 0/1 column for each category; rows with a null there are left out. The
+    ``labelled`` has a 0/1 column for each category, and an id that tells copies of a text apart; rows with a null there are left out. The
     ``features`` words and word beginnings whose presence differs most between the classes are
     kept, an equal number for each category. Each model gets the earlier categories'
     probabilities, as predicted for rows that the earlier model wasn't fitted on. With no rows,
@@ -90,9 +90,9 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, text_
     spark = labelled.sparkSession
     ship_package(spark)
     path = workspace(spark, "toxicity")
-    known = labelled.dropna(subset=list(categories)).select(text_col, *categories)
+    known = labelled.dropna(subset=list(categories)).select(text_col, *categories, F.xxhash64(*labelled.columns).alias("pick"))
     share = fit_rows / max(fit_rows, known.count())
-    sample = known.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
+    sample = known.where(F.pmod("pick", F.lit(1 << 20)) < F.lit(share * (1 << 20)))
     sample.select(F.monotonically_increasing_id().alias("row"), *[F.col(c).cast("int").alias(f"y{k}") for k, c in enumerate(categories)],
                   word_buckets(F.col(text_col)).alias("buckets")).write.parquet(path)
     rows = spark.read.parquet(path)
@@ -133,7 +133,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, text_
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with a mark for junk (low quality) and one for toxic content."""
     marks = labels.select("doc_id", (F.col("quality") == 0).cast("int").alias("junk"), F.col("toxic").cast("int").alias("toxic"))
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "junk", "toxic")
+    return docs.select("doc_id", "text").join(marks, "doc_id")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,32 @@ def test_exact_spans_match_plain_patterns(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_other_forms_of_personal_data_are_added(spark):
+    # All addresses and numbers are made up.
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    name = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    plain = ["write to {n}@{n}.org today", "call +{2} {3} {7} now", "host {2}.{2}.{2}.{2} is down"]
+    other = ["write to {n}[at]{n}.org today", "write to {n} (at) {n}.org today", "call {2} {3} {7} now", "call 00{2} {3} {7} now"]
+    decoys = ["on 2025-{2}-{2} it ended", "it cost {4}.{2}{3} units", "see parts {1}.{1}{1}.{1}{1}{1} and on", "item #{8}", "x={12};", "user@localhost said"]
+
+    def fill(form):
+        return re.sub(r"\{(.)\}", lambda m: name() if m[1] == "n" else digits(int(m[1])), form)
+
+    kinds = ["plain"] * 1500 + ["other"] * 100 + ["decoys"] * 900
+    forms = {"plain": plain, "other": other, "decoys": decoys}
+    docs = spark.createDataFrame([(i, fill(rng.choice(forms[k]))) for i, k in enumerate(kinds)], "doc_id long, text string")
+    added = {r.doc_id: r.added for r in find_personal_data(docs).collect() if r.added}
+    right = [i for i in added if kinds[i] == "other"]
+    assert len(right) >= 0.95 * len(added) and len(right) >= 80
+
+
+def test_places_stay_exact_after_thousands_of_matches(spark):
+    docs = spark.createDataFrame([(1, "a@b.c 10.0.0.1 " * 3_000)], "doc_id long, text string")
+    [row] = find_personal_data(docs).collect()
+    assert [(s.start, s.end) for s in row.base] == [span for i in range(0, 45_000, 15) for span in ((i, i + 5), (i + 6, i + 14))]
+
+
 def test_preferences_share_one_prompt(spark):
     turn = "array<struct<role:string,text:string>>"
     same = [("user", "hi"), ("assistant", "hello"), ("user", None)]
