@@ -1,6 +1,7 @@
 import pytest
 
 from tabsmith.jobs import wide as W
+from tabsmith.operators import splits as S
 
 from conftest import assert_same
 
@@ -69,3 +70,10 @@ def test_split_laws(spark, sf001):
     assert all(max(v) - min(v) <= 1 for v in by_class.values())
     again = W.stratified_folds(spark, sf001, 5)
     assert sorted(folds.collect()) == sorted(again.repartition(3).collect())
+
+
+def test_ranking_by_hash_broadcasts_the_small_table_and_not_the_rows(spark):
+    rows = spark.range(300).selectExpr("id", "array_repeat(double(id), 200) x")
+    found = S.holdout_split(rows, "id", 0.5)
+    assert found.where("is_test").count() == 150
+    assert "rightHint=(strategy=broadcast)" in found._jdf.queryExecution().optimizedPlan().toString()
