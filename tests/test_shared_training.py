@@ -1,8 +1,11 @@
 """Classifiers that train in shared passes: the same models however the rows are split, and
 results worked out by plain numpy."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from tabsmith.operators import blocks as B
 from tabsmith.operators import boosting as BO
@@ -120,3 +123,28 @@ def test_search_scores_match_each_fold_by_hand(table):
             beta = LI.train_linear(B.HeldBlocks([block]), [LI.LinearConfig("logistic", C, f)], 5)[0]
             want.append(np.mean((X[fold == f] @ beta[:-1] + beta[-1] > 0) == y[fold == f]))
         assert row.fold_scores == pytest.approx(want) and row.mean_score == pytest.approx(np.mean(want))
+
+
+def test_rows_are_dealt_out_only_for_few_models(table, monkeypatch):
+    df, _, _ = table
+    monkeypatch.setattr(B, "MIN_BLOCK_CELLS", 200)
+    cuts, cores = B.quantile_cuts(df, 5), df.sparkSession.sparkContext.defaultParallelism
+    assert B.make_blocks(df, cuts).getNumPartitions() == min(cores, 3)
+    assert B.make_blocks(df, cuts, models=cores).getNumPartitions() == 1
+
+
+@pytest.mark.parametrize("family, params", [("random_forest", {"trees": 40, "max_features": 3}), ("boost_depthwise", {"depth": 3}), ("boost_oblivious", {"depth": 3})])
+def test_histograms_do_not_reach_the_driver(table, monkeypatch, family, params):
+    df, _, _ = table
+    cuts, sizes, collect = B.quantile_cuts(df, 5), [], RDD.collect
+    monkeypatch.setattr(B, "MIN_BLOCK_CELLS", 200)
+    blocks = B.make_blocks(df, cuts, fold_col="fold")
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    FA.fold_trainer(family, cuts, 5, 150, 2, 0)(blocks, [(params, f) for f in range(3)] * 3)
+    assert len(sizes) > 3 and max(sizes) < (300_000 if family == "random_forest" else 30_000)
