@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window as W, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from tabsmith.llm.textblocks import blocks, find_words, hash_spans, prefix_sums
-from tabsmith.session import ship_package, workspace
+from tabsmith.session import ship_package
 
 TILE_WORDS = 4096
 MIN_WORDS = 6
@@ -73,84 +72,100 @@ def tile_runs(words: np.ndarray, start: np.ndarray, end: np.ndarray, octave: int
     return tile, period, at - period - left, at + right
 
 
-def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def stitch(text: np.ndarray, period: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join the stretches of one text and period that continue each other, and keep those that are
+    long enough, each with its smallest period. Ordered by text, start and period."""
+    order = np.lexsort((end, start, period, text))
+    text, period, start, end = (a[order] for a in (text, period, start, end))
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (period[1:] != period[:-1])
+    far = np.cumsum(new) * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(end + far) - far
+    new[1:] |= start[1:] > reached[:-1] - period[1:]
+    head = np.flatnonzero(new)
+    text, period, start, end = text[head], period[head], start[head], np.maximum.reduceat(end, head) if len(head) else end
+    length = end - start
+    keep = np.flatnonzero(length >= np.maximum(MIN_WORDS, MIN_REPEATS * period))
+    keep = keep[np.lexsort((period[keep], length[keep], start[keep], text[keep]))]
+    same = np.zeros(len(keep), bool)
+    same[1:] = (text[keep][1:] == text[keep][:-1]) & (start[keep][1:] == start[keep][:-1]) & (length[keep][1:] == length[keep][:-1])
+    keep = keep[~same]
+    keep = keep[np.lexsort((length[keep], period[keep], start[keep], text[keep]))]
+    return text[keep], start[keep], period[keep], length[keep]
+
+
+def _stretches(data: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, ...]:
     """Repeating stretches within the tiles of each text; those cut off by a tile's end too."""
-    for batch in batches:
-        for row, _, data, offs in blocks(batch.column("text")):
-            starts, ends, first = find_words(data, offs, _WORD)
-            words = hash_spans(data, starts, ends, _EXACT)
-            octave = 1
-            while len(rows := np.flatnonzero(np.diff(first) >= max(MIN_WORDS, MIN_REPEATS * octave))):
-                low, high = first[rows], first[rows + 1]
-                start, end, of = tiles(low, high, octave)
-                tile, period, a, b = tile_runs(words, start, end, octave)
-                text = of[tile]
-                cut = ((a == start[tile]) & (a > low[text])) | ((b == end[tile]) & (b < high[text]))
-                keep = (b - a >= np.maximum(MIN_WORDS, MIN_REPEATS * period)) | (cut & (b - a >= 6 * octave))
-                text, period, a, b = text[keep], period[keep], a[keep], b[keep]
-                at = pa.array(row + rows[text])
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(at), batch.column("text_hash").take(at), pa.array(period),
-                                                  pa.array(a - low[text]), pa.array(b - low[text])], ["id", "text_hash", "period", "start", "end"])
-                octave *= 2
+    starts, ends, first = find_words(data, offs, _WORD)
+    words = hash_spans(data, starts, ends, _EXACT)
+    octave, found = 1, [np.zeros((4, 0), np.int64)]
+    while len(rows := np.flatnonzero(np.diff(first) >= max(MIN_WORDS, MIN_REPEATS * octave))):
+        low, high = first[rows], first[rows + 1]
+        start, end, of = tiles(low, high, octave)
+        tile, period, a, b = tile_runs(words, start, end, octave)
+        text = of[tile]
+        cut = ((a == start[tile]) & (a > low[text])) | ((b == end[tile]) & (b < high[text]))
+        keep = (b - a >= np.maximum(MIN_WORDS, MIN_REPEATS * period)) | (cut & (b - a >= 6 * octave))
+        text, period, a, b = text[keep], period[keep], a[keep], b[keep]
+        found.append(np.stack([rows[text], period, a - low[text], b - low[text]]))
+        octave *= 2
+    return tuple(np.concatenate(found, axis=1))
+
+
+_RUN = pa.struct([("start", pa.int64()), ("period", pa.int64()), ("length", pa.int64())])
+_RUN_TYPE = T.StructType().add("start", T.LongType()).add("period", T.LongType()).add("length", T.LongType())
+
+
+@F.arrow_udf(T.StructType().add("runs", T.ArrayType(_RUN_TYPE)).add("collapsed", T.StringType()))
+def _collapse(texts: pa.Array) -> pa.Array:
+    """The runs of each text, and its words without the later repetitions."""
+    runs, sizes = [pa.array([], _RUN)], [np.zeros(1, np.int64)]
+    for _, _, data, offs in blocks(texts):
+        text, *run = stitch(*_stretches(data, offs))
+        runs.append(pa.StructArray.from_arrays([pa.array(a) for a in run], fields=list(_RUN)))
+        sizes.append(np.bincount(text, minlength=len(offs) - 1))
+    ends = np.cumsum(np.concatenate(sizes))
+    found, out = pa.concat_arrays(runs), []
+    start, period, length = (a.to_numpy() for a in found.flatten())
+    for text, a, b in zip(texts.cast(pa.binary()), ends.tolist(), ends[1:].tolist()):
+        words = (text.as_py() or b"").split()
+        if b > a:
+            keep = np.ones(len(words), bool)
+            for i in range(a, b):
+                keep[start[i] + period[i]:start[i] + length[i]] = False
+            words = compress(words, keep)
+        out.append(b" ".join(words).decode() if text.is_valid else None)
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), pa.array(out, pa.string())], ["runs", "collapsed"])
 
 
 def find_periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Find all stretches of a text that repeat the same words at least four times in a row.
+    """All stretches of a text that repeat the same words at least four times in a row, a row each;
+    see ``collapse_periodic_runs``.
+
+    Returns ``id``, ``text_hash`` (XXH64 of the text, as documents may share an id), ``start``
+    (number of its first word, from 0), ``length`` and ``period``. Repeated rows give each run once,
+    and other columns are ignored."""
+    found = collapse_periodic_runs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    return found.select("id", F.xxhash64("text").alias("text_hash"), F.explode("runs").alias("run")).select(
+        "id", "text_hash", "run.start", "run.length", "run.period").distinct()
+
+
+def collapse_periodic_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Keep one repetition of each periodic run.
 
     A run is a stretch of words, between ASCII white space, in which words ``period`` apart are
     equal, and which can't be extended. It has at least six words and four periods; the last
     repetition may be cut short. Of all periods of a stretch only the smallest counts.
 
     For each octave of periods a text is cut into overlapping tiles, long enough to hold
-    several repetitions, and each tile is solved on its own. Only the stretches found are
-    shuffled, by document and period, and those that continue each other are joined.
-
-    Returns ``id``, ``text_hash`` (XXH64 of the text, as documents may share an id), ``start``
-    (number of its first word, from 0), ``period`` and ``length``. Null, empty and short texts have
-    no runs, repeated rows give each run once, and other columns are ignored. An empty table
-    gives no rows. Words are compared by 64-bit hashes."""
-    ship_package(docs.sparkSession)
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType)]
-                          + T.StructType.fromDDL("text_hash long, period long, start long, end long").fields)
-    found = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")).mapInArrow(_fragments, schema)
-    order = W.partitionBy("id", "text_hash", "period").orderBy("start", "end")
-    before = F.max("end").over(order.rowsBetween(W.unboundedPreceding, -1))
-    stitched = found.withColumn("new", F.coalesce((F.col("start") > before - F.col("period")).cast("int"), F.lit(1))).withColumn(
-        "run", F.sum("new").over(order.rowsBetween(W.unboundedPreceding, W.currentRow)))
-    whole = stitched.groupBy("id", "text_hash", "period", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    length = F.col("end") - F.col("start")
-    return whole.where(length >= F.greatest(F.lit(MIN_WORDS), MIN_REPEATS * F.col("period"))).groupBy(
-        "id", "text_hash", "start", length.alias("length")).agg(F.min("period").alias("period"))
-
-
-@F.arrow_udf(T.StringType())
-def _collapse(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    out = []
-    for text, found in zip(texts.cast(pa.binary()), runs):
-        words = (text.as_py() or b"").split()
-        if found.is_valid:
-            keep = np.ones(len(words), bool)
-            for run in found.as_py():
-                keep[run["start"] + run["period"]:run["start"] + run["length"]] = False
-            words = compress(words, keep)
-        out.append(b" ".join(words).decode() if text.is_valid else None)
-    return pa.array(out, pa.string())
-
-
-def collapse_periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep one repetition of each periodic run; see ``find_periodic_runs``.
+    several repetitions, and each tile is solved on its own. Stretches that continue each other
+    are then joined, by text and period. All this happens where the text lies; nothing is shuffled.
 
     Returns all rows and columns of ``docs``, with ``runs``, an array of structs ``start``,
     ``period`` and ``length`` ordered by start and period (empty if there are none), and
     ``collapsed``, the words left when each run is cut down to its first period, with one space
-    between them. Columns of these names are replaced. A null text stays null."""
-    path = workspace(docs.sparkSession, "periodic-runs")
-    run = F.struct("start", "period", "length")
-    find_periodic_runs(docs, id_col, text_col).groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash")).agg(
-        F.array_sort(F.collect_list(run)).alias("__runs")).write.parquet(path)
-    runs = docs.sparkSession.read.parquet(path)  # with its size known, Spark can tell whether to broadcast it
-    out = docs.drop("runs", "collapsed").withColumn("__text_hash", F.xxhash64(text_col))
-    joined = out.join(runs, out[id_col].eqNullSafe(runs["__id"]) & (out["__text_hash"] == runs["__hash"]), "left")
-    none = F.array().cast("array<struct<start:bigint,period:bigint,length:bigint>>")
-    return joined.withColumn("runs", F.coalesce("__runs", none)).withColumn("collapsed", _collapse(F.col(text_col), F.col("__runs"))).drop(
-        "__text_hash", "__id", "__hash", "__runs")
+    between them. Columns of these names are replaced. A null text stays null; null, empty and
+    short texts have no runs. Words are compared by 64-bit hashes."""
+    ship_package(docs.sparkSession)
+    found = docs.drop("runs", "collapsed").withColumn("__found", _collapse(F.col(text_col)))
+    return found.withColumn("runs", F.col("__found.runs")).withColumn("collapsed", F.col("__found.collapsed")).drop("__found")

@@ -59,3 +59,8 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.collapsed or "", len(r.runs)) for r in collapse_periodic_runs(docs).collect())
     assert got == [(0, "go on", 1), (1, "", 0), (2, "", 0), (3, "", 0), (4, "a b a", 0), (4, "go on", 1), (4, "go on", 1), (5, "No no", 1)]
     assert collapse_periodic_runs(docs.limit(0)).count() == 0
+
+
+def test_texts_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(1, "go on " * 9)], "doc_id long, text string")
+    assert "Exchange" not in collapse_periodic_runs(docs)._jdf.queryExecution().executedPlan().toString()
