@@ -130,10 +130,15 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, text_
     return Chain(list(categories), kept, models)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a mark for junk (low quality) and one for toxic content."""
-    marks = labels.select("doc_id", (F.col("quality") == 0).cast("int").alias("junk"), F.col("toxic").cast("int").alias("toxic"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
+    """Texts with a mark for junk (low quality) and one for toxic content, for about ``rows`` labels
+    at most, chosen by a hash of the id.
+
+    So many labels fit in every task, and the texts needn't be shuffled to join them."""
+    marks = labels.select("doc_id", (F.col("quality") == 0).cast("int").alias("junk"), F.col("toxic").cast("int").alias("toxic")).dropna(subset=["junk", "toxic"])
+    share = rows / max(rows, marks.count())
+    chosen = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

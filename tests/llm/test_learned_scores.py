@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabsmith.llm.quality import fit_positive_unlabelled, score_quality
-from tabsmith.llm.toxicity import fit_chain
+from tabsmith.llm.toxicity import fit_chain, labelled_texts
 
 
 def test_chain_finds_words_of_each_category(spark):
@@ -54,3 +54,12 @@ def test_quality_scores_cover_odd_rows(spark):
     assert ((odd.score >= 0.5) == (odd.doc_id < 200)).mean() > 0.95
     assert score_quality(docs, labels.limit(0)).where("abs(score - 0.5) > 1e-6").count() == 0
     assert score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_labels_are_chosen_before_they_meet_the_texts(spark):
+    docs = spark.range(5000).selectExpr("id doc_id", "concat('text ', id) text")
+    labels = spark.range(4000).selectExpr("id doc_id", "if(id < 1000, null, int(id % 2)) quality", "0 toxic")
+    found = labelled_texts(docs, labels, 500)
+    assert 400 < found.count() < 600 and found.where("doc_id < 1000").isEmpty()
+    assert labelled_texts(docs, labels).count() == 3000
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
