@@ -14,7 +14,6 @@ from tabsmith.session import workspace
 from tabsmith.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-FIT_ROWS = 20_000
 PRECISION = 0.95
 CHUNK = 100  # matches
 BUCKET = 512  # code points
@@ -125,22 +124,23 @@ def _rewritten(kind: Column, found: Column, pick: Column) -> Column:
             .otherwise(one_of(bare, F.concat(F.lit("00"), bare), F.regexp_replace(bare, r"[\x20-]+", "."), F.regexp_replace(bare, r"[\x20-]+", "/"))))
 
 
-def fit_candidates(candidates: DataFrame, fit_rows: int = FIT_ROWS, precision: float = PRECISION) -> tuple[GBTClassificationModel | None, float]:
+def fit_candidates(candidates: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel | None, float]:
     """Boosted trees that tell personal data from other finds by format and context, and the
     lowest score from which on at least ``precision`` of held-out finds are right.
 
-    Learns from up to ``fit_rows`` finds, chosen by hash; ``label`` is 1 for personal data.
-    Without finds of both kinds there is no model."""
-    sample = candidates.withColumn("pick", F.xxhash64("found", "row", "start")).orderBy("pick").limit(fit_rows)
-    path = workspace(candidates.sparkSession, "personal-data-sample")
-    sample.write.parquet(path)
-    sample = candidates.sparkSession.read.parquet(path)
-    held = F.pmod("pick", F.lit(5)) == 0
-    if sample.where(~held).select("label").distinct().count() < 2:
+    Learns from all finds; ``label`` is 1 for personal data. Finds with equal features are counted
+    and weigh as many as they are, so the trees read few rows. A fifth, chosen by hash, is held
+    out. Without finds of both kinds there is no model."""
+    held = (F.pmod(F.xxhash64("found", "row", "start"), F.lit(5)) == 0).alias("held")
+    path = workspace(candidates.sparkSession, "personal-data-finds")
+    candidates.groupBy(held, "label", *FEATURES).agg(F.count("*").cast("double").alias("n")).write.parquet(path)
+    finds = candidates.sparkSession.read.parquet(path)
+    if finds.where("not held").select("label").distinct().count() < 2:
         return None, 1.0
-    trees = GBTClassifier(labelCol="label", featuresCol="x", maxIter=10, maxDepth=4, stepSize=0.3, seed=1)
-    model = trees.fit(_vectors(sample.where(~held)))
-    scored = _scored(model, sample.where(held)).groupBy(F.floor(F.col("score") * 100).alias("score")).agg(F.count("*"), F.sum("label")).collect()
+    trees = GBTClassifier(labelCol="label", featuresCol="x", weightCol="n", maxIter=10, maxDepth=4, stepSize=0.3, seed=1)
+    model = trees.fit(_vectors(finds.where("not held")))
+    scored = _scored(model, finds.where("held")).groupBy(F.floor(F.col("score") * 100).alias("score")).agg(
+        F.sum("n"), F.sum(F.col("n") * F.col("label"))).collect()
     total = right = 0
     threshold = 1.01
     for score, n, good in sorted(scored, reverse=True):

@@ -7,7 +7,7 @@ import pytest
 
 from tabsmith.llm.licences import find_licences
 from tabsmith.llm.nearest_codes import nearest_codes, sign_codes
-from tabsmith.llm.personal_data import find_personal_data, redact
+from tabsmith.llm.personal_data import FEATURES, find_personal_data, fit_candidates, redact
 from tabsmith.llm.preferences import format_preferences
 
 
@@ -114,3 +114,11 @@ def test_preferences_share_one_prompt(spark):
     learned = lambda text, mask: [text[s.start:s.end] for s in mask]
     assert learned(one.chosen, one.chosen_mask) == ["yes<|end|>\n"] and learned(one.rejected, one.rejected_mask) == ["no<|end|>\n"]
     assert [got[k].shared_turns for k in (1, 2, 3, 4, 5)] == [3, 3, 0, 0, 0] and got[2].chosen == got[2].rejected == ""
+
+
+def test_trees_learn_from_all_finds(spark):
+    # Made-up finds: those that come last in the order of their hashes are the only personal data.
+    finds = spark.range(30_000).selectExpr("'x' found", "id row", "0 start").selectExpr("*", "int(xxhash64(found, row, start) > 9e18) label")
+    finds = finds.selectExpr("*", *[f"{'5 + 9 * label' if f == 'length' else '0'} {f}" for f in FEATURES])
+    model, threshold = fit_candidates(finds)
+    assert model is not None and 0.5 < threshold <= 1
