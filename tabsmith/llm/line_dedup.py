@@ -17,7 +17,8 @@ MIN_WORDS = 3
 PAIR_KEYS = 10
 SIMILARITY = 0.8
 # Lines with an edit similarity of 0.8 have SimHashes about 13 bits apart, others about 30. Where one
-# word is exchanged for another all through a long line, they can be further apart and are missed.
+# word is exchanged for another all through a long line, they can be further apart and are missed, but
+# only in groups that are compared as a whole.
 MAX_BITS = 26
 LARGE_GROUP = 64  # groups of at least this size are compared later, in cells
 CELL_LINES = 2000  # more lines than this under one key are compared in several tasks
@@ -170,44 +171,63 @@ def _keyed(weights: np.ndarray, least: float, min_words: int):
             size = np.diff(_codes(batch.column("words"))[1])
             batch = batch.take(pa.array(np.flatnonzero(size >= min_words)))
             keys, row = line_keys(batch.column("words"), batch.column("sim").to_numpy().view(np.uint64), weights, least)
-            rest = batch.select(["hash", "sim"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *rest.columns], ["key", "hash", "sim"])
+            odd, size = odd_words(batch.column("words"))
+            hashes = batch.column("hash").take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), hashes, pa.array(odd.view(np.int64)[row]), pa.array(size[row], pa.int32())],
+                                             ["key", "hash", "odd", "size"])
 
     return run
 
 
-def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def odd_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each line 64 bits, each set if an odd number of its words fall to it, and its number of words."""
+    codes, offs = _codes(words)
+    bits = np.uint64(1) << (codes & np.uint16(63)).astype(np.uint64)
+    return np.bitwise_xor.reduceat(bits, offs[:-1]) if len(bits) else np.zeros(len(words), np.uint64), np.diff(offs)
+
+
+def _collisions(least: float):
     """Lines to compare with each other, under a new key for each such group.
 
-    Of the lines under one key, those whose SimHashes aren't far apart are paired; each pair gets
+    Of the lines under one key, those that may be similar are paired; each pair gets
     the same key wherever it is met, so it is compared once. Where nearly all are alike, the group
     stays whole, as pairs would outnumber the lines. Rows come sorted by key and line; repeated
     ones count once."""
-    for table in _groups(batches, "key", 100_000):
-        keys, sims, hashes = (table.column(c).to_numpy() for c in ("key", "sim", "hash"))
-        new = np.append(True, (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1]))
-        keys, sims, hashes = keys[new], sims[new].view(np.uint64), hashes[new]
-        runs = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        size = np.diff(np.append(runs, len(keys)))
-        group = np.repeat(np.arange(len(runs)), size)
-        small = size < LARGE_GROUP
-        first, second = _close_pairs(sims, np.where(small[group], group, -1 - np.arange(len(group))), int(size[small].max(initial=1)))
-        alike = ~small | (np.bincount(group[first], minlength=len(runs)) > 2 * size)
-        single = ~alike[group[first]]
-        pairs = np.sort(np.stack([hashes[first[single]], hashes[second[single]]], axis=1), axis=1)
-        pair_key = mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64))
-        whole = np.where(small, np.add.reduceat(mix(hashes.view(np.uint64)), runs), mix(keys[runs].astype(np.uint64)))  # a large group may come in several tables
-        kept = alike[group]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.repeat(pair_key, 2), whole[group[kept]]]).view(np.int64)),
-                                          pa.array(np.concatenate([pairs.ravel(), hashes[kept]]))], ["key", "hash"])
-
-
-def _close_pairs(sims: np.ndarray, group: np.ndarray, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of rows of one group whose SimHashes are within MAX_BITS bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches, "key", 100_000):
+            keys, hashes, odd, words = (table.column(c).to_numpy() for c in ("key", "hash", "odd", "size"))
+            new = np.append(True, (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1]))
+            keys, hashes, odd, words = keys[new], hashes[new], odd[new].view(np.uint64), words[new]
+            runs = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            size = np.diff(np.append(runs, len(keys)))
+            group = np.repeat(np.arange(len(runs)), size)
+            small = size < LARGE_GROUP
+            first, second = _close_pairs(odd, words, np.where(small[group], group, -1 - np.arange(len(group))), int(size[small].max(initial=1)), least)
+            alike = ~small | (np.bincount(group[first], minlength=len(runs)) > 2 * size)
+            single = ~alike[group[first]]
+            pairs = np.sort(np.stack([hashes[first[single]], hashes[second[single]]], axis=1), axis=1)
+            pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
+            pair_key = mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64))
+            whole = np.where(small, np.add.reduceat(mix(hashes.view(np.uint64)), runs), mix(keys[runs].astype(np.uint64)))  # a large group may come in several tables
+            kept = alike[group]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.repeat(pair_key, 2), whole[group[kept]]]).view(np.int64)),
+                                              pa.array(np.concatenate([pairs.ravel(), hashes[kept]]))], ["key", "hash"])
+
+    return run
+
+
+def _close_pairs(odd: np.ndarray, size: np.ndarray, group: np.ndarray, largest: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows of one group that may be similar, by their ``odd_words``.
+
+    An inserted or deleted word changes the length by one and one bit, a replaced word up to two
+    bits. So no pair is lost whose edits are few enough."""
     found = [np.zeros((2, 0), np.int64)]
     for gap in range(1, largest):
         at = np.flatnonzero(group[gap:] == group[:-gap])
-        at = at[np.bitwise_count(sims[at + gap] ^ sims[at]) <= MAX_BITS]
+        most = np.floor((1 - least) * np.maximum(size[at], size[at + gap]) + 1e-9)
+        longer = np.abs(size[at] - size[at + gap])
+        at = at[(longer <= most) & (np.bitwise_count(odd[at + gap] ^ odd[at]) <= 2 * most - longer)]
         found.append(np.stack([at, at + gap]))
     return tuple(np.concatenate(found, axis=1))
 
@@ -276,9 +296,8 @@ def similar_line_links(lines: DataFrame, least: float = SIMILARITY, min_words: i
     """Link lines (``hash``, ``sim``, ``words``; repeats allowed) whose edit similarity is at least
     ``least``, if they have ``min_words`` words or more.
 
-    Lines meet under the keys of ``line_keys``. Lines that share a key with no partner of a
-    similar SimHash are dropped before the words are fetched. Long lines in which one word is
-    exchanged for another many times over can be lost there. A key with more than CELL_LINES
+    Lines meet under the keys of ``line_keys``. Lines that share a key with no partner of
+    about the same length and words are dropped before the words are fetched. A key with more than CELL_LINES
     lines left is cut into parts, and each pair of parts is compared in a cell of its own, so
     tasks stay small and no pair is lost. Returns links ``u``, ``v`` (line hashes)."""
     if not 0.75 <= least <= 1:
@@ -286,9 +305,9 @@ def similar_line_links(lines: DataFrame, least: float = SIMILARITY, min_words: i
     spark = lines.sparkSession
     path = workspace(spark, "line-candidates")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't merge tasks
-    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(code_weights(lines), least, min_words), "key int, hash bigint, sim bigint")
+    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(code_weights(lines), least, min_words), "key int, hash bigint, odd bigint, size int")
     keyed.repartition(tasks, "key").sortWithinPartitions("key", "hash").mapInArrow(
-        _collisions, "key bigint, hash bigint").distinct().write.parquet(path)
+        _collisions(least), "key bigint, hash bigint").distinct().write.parquet(path)
     close = spark.read.parquet(path)
     parts = close.groupBy("key").agg(F.ceil(F.count("*") / CELL_LINES).alias("parts"))
     own = F.pmod("hash", "parts")

@@ -88,3 +88,14 @@ def test_most_pairs_that_are_just_similar_enough_are_linked(spark):
     found = [got[i][1] for i, _ in lines[1::2]]
     assert sum(found) >= 0.95 * len(found)
     assert not any(got[i][1] for i, _ in lines[::2])
+
+
+def test_lines_with_one_word_exchanged_throughout_are_linked(spark):
+    rng = random.Random(7)
+    lines = []
+    for i in range(60):  # made-up lines in which every sixth word is the same, and copies with another word there
+        words = [f"w{rng.randrange(3000)}" for _ in range(72)]
+        lines += [" ".join(f"{own}{i}" if k % 6 == 0 else w for k, w in enumerate(words)) for own in "ab"]
+    got = clean(spark, list(enumerate(lines)))
+    assert [removed for _, removed in got.values()].count(1) >= 58
+    assert not any(got[i][1] for i in range(0, 120, 2))
