@@ -12,6 +12,7 @@ from tabsmith.operators import boosting as BO
 from tabsmith.operators import forest as FO
 from tabsmith.operators import frames
 from tabsmith.operators import linear as LI
+from tabsmith.operators import nets as NN
 from tabsmith.plans import families as FA
 from tabsmith.plans import search as SE
 
@@ -148,3 +149,28 @@ def test_histograms_do_not_reach_the_driver(table, monkeypatch, family, params):
     monkeypatch.setattr(RDD, "collect", measured)
     FA.fold_trainer(family, cuts, 5, 150, 2, 0)(blocks, [(params, f) for f in range(3)] * 3)
     assert len(sizes) > 3 and max(sizes) < (300_000 if family == "random_forest" else 30_000)
+
+
+def test_networks_of_one_fold_share_its_rows():
+    class Features(np.ndarray):
+        taken = 0
+
+        def __getitem__(self, rows):
+            Features.taken += 1
+            return np.asarray(self)[rows]
+
+    rng = np.random.default_rng(3)
+    block = {"X": rng.normal(size=(60, 4)).view(Features), "y": rng.integers(0, 2, 60).astype(float), "fold": np.arange(60) % 2}
+    configs = [NN.NetConfig(layers=(3,), seed=s, fold=f, iterations=1) for s in range(5) for f in range(2)]
+    NN.train_nets(B.HeldBlocks([block]), configs, 4)
+    assert Features.taken == 2
+
+
+def test_many_models_on_a_table_of_several_blocks_use_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(B, "TARGET_BLOCK_BYTES", 3000)
+    monkeypatch.setattr(B, "MIN_BLOCK_CELLS", 10)
+    rows = spark.range(1000).selectExpr("id", "id % 2 AS label", "array(double(id), 1d, 2d, 3d, 4d) AS x")
+    cuts = B.quantile_cuts(rows, 5)
+    blocks = B.make_blocks(rows, cuts, models=1000)
+    assert blocks.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    blocks.unpersist()
