@@ -174,3 +174,34 @@ def test_many_models_on_a_table_of_several_blocks_use_all_cores(spark, monkeypat
     blocks = B.make_blocks(rows, cuts, models=1000)
     assert blocks.getNumPartitions() >= spark.sparkContext.defaultParallelism
     blocks.unpersist()
+
+
+@pytest.mark.parametrize("policy", ["depthwise", "leafwise", "oblivious"])
+def test_of_two_children_only_the_smaller_is_summed(monkeypatch, policy):
+    rng, n = np.random.default_rng(3), 12000
+    X = rng.normal(size=(n, 5))
+    y = (X[:, 0] * X[:, 1] + X[:, 2] + rng.normal(size=n) > 0.5).astype(float)
+    cuts = [np.quantile(x, np.arange(1, 32) / 32) for x in X.T]
+    parts = [slice(0, 7000), slice(7000, n)]
+    blocks = B.HeldBlocks({"y": y[p], "key": np.arange(n)[p], "fold": np.zeros(n, int)[p], "bins": B.bin_matrix(X[p], cuts)} for p in parts)
+    summed, whole = [], B.histograms
+    monkeypatch.setattr(B, "histograms", lambda bins, rows, *rest: summed.append(len(rows)) or whole(bins, rows, *rest))
+    config = BO.BoostConfig(policy=policy, rounds=1, depth=4, num_leaves=6)
+    tree = BO.train_many(blocks, cuts, [config], 5)[0].trees[0]
+    assert summed[0] == n and len(summed) > 3
+    assert sum(summed[1:]) <= n * (len(summed) - 1) / 2
+    monkeypatch.setattr(BO, "MIN_REUSE_ROWS", n + 1)
+    every = BO.train_many(blocks, cuts, [config], 5)[0].trees[0]
+    assert (tree.feat, tree.thr) == (every.feat, every.thr) and np.allclose(tree.value, every.value)
+
+
+def test_columns_counted_in_pairs_have_the_same_histograms():
+    rng = np.random.default_rng(4)
+    bins, rows, w = rng.integers(0, 32, (9000, 3)).astype(np.uint8), np.arange(1, 9000, 2), rng.random(4500)
+    slot = rng.integers(0, 2, 4500)
+    got = B.histograms(bins, rows, slot, np.array([2, 0, 1]), 2, (w, None))
+    for s in range(2):
+        for j, column in enumerate((2, 0, 1)):
+            mine = slot == s
+            assert np.allclose(got[0, s, j], np.bincount(bins[rows[mine], column], w[mine], 32))
+            assert np.array_equal(got[1, s, j], np.bincount(bins[rows[mine], column], minlength=32))
