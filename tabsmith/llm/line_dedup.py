@@ -64,16 +64,14 @@ def edit_distance(a: list[int], b: list[int]) -> int:
     where: dict[int, int] = {}
     for i, x in enumerate(a):
         where[x] = where.get(x, 0) | 1 << i
-    full, last, score = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
+    full = (1 << len(a)) - 1
     up, down = full, 0
     for y in b:
         same = where.get(y, 0)
-        diagonal = ((((same & up) + up) ^ up) | same | down) & full
-        right, left = down | (full & ~(diagonal | up)), up & diagonal
-        score += bool(right & last) - bool(left & last)
-        right, left = (right << 1 | 1) & full, (left << 1) & full
-        up, down = left | (full & ~(diagonal | right)), right & diagonal
-    return score
+        diagonal = (((same & up) + up) ^ up) | same | down
+        right = (down | ~(diagonal | up)) << 1 | 1
+        up, down = ((up & diagonal) << 1 | ~(diagonal | right)) & full, right & diagonal
+    return len(b) + up.bit_count() - (down & full).bit_count()
 
 
 def similar(a: bytes, b: bytes, least: float) -> bool:
@@ -82,9 +80,18 @@ def similar(a: bytes, b: bytes, least: float) -> bool:
     most = (1 - least) * max(len(x), len(y)) + 1e-9
     if abs(len(x) - len(y)) > most:
         return False
-    if len(x) == len(y) and np.count_nonzero(x != y) <= most:  # replacements alone suffice
+    if len(x) > len(y):
+        x, y = y, x
+    # Replacements and one gap are enough for most pairs: up to some word the lines are compared
+    # from their starts, and after it from their ends.
+    gap = len(y) - len(x)
+    head, tail = x != y[:len(x)], x != y[gap:]
+    edits = np.cumsum(head) - np.cumsum(tail)
+    if min(0, edits.min(initial=0)) + np.count_nonzero(tail) + gap <= most:
         return True
-    return edit_distance(x.tolist(), y.tolist()) <= most
+    start = int(head.argmax())  # equal words at both ends cost nothing
+    end = min(int(tail[::-1].argmax()), len(x) - start)
+    return edit_distance(x[start:len(x) - end].tolist(), y[start:len(y) - end].tolist()) <= most
 
 
 def _groups(batches: Iterator[pa.RecordBatch], column: str, most: int | None = None) -> Iterator[pa.Table]:
@@ -172,9 +179,11 @@ def _keyed(weights: np.ndarray, least: float, min_words: int):
             batch = batch.take(pa.array(np.flatnonzero(size >= min_words)))
             keys, row = line_keys(batch.column("words"), batch.column("sim").to_numpy().view(np.uint64), weights, least)
             odd, size = odd_words(batch.column("words"))
-            hashes = batch.column("hash").take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), hashes, pa.array(odd.view(np.int64)[row]), pa.array(size[row], pa.int32())],
-                                             ["key", "hash", "odd", "size"])
+            hashes = batch.column("hash").to_numpy()[row]
+            # The key and half of the line's hash in one number: sorting by one is much faster than by two.
+            place = keys.astype(np.int64) << 32 | hashes & 0xFFFFFFFF
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(hashes), pa.array(odd.view(np.int64)[row]), pa.array(size[row], pa.int32())],
+                                             ["place", "hash", "odd", "size"])
 
     return run
 
@@ -191,11 +200,14 @@ def _collisions(least: float):
 
     Of the lines under one key, those that may be similar are paired; each pair gets
     the same key wherever it is met, so it is compared once. Where nearly all are alike, the group
-    stays whole, as pairs would outnumber the lines. Rows come sorted by key and line; repeated
-    ones count once."""
+    stays whole, as pairs would outnumber the lines. Rows come sorted by ``place``, so by key and line;
+    repeated ones count once."""
+
+    def keyed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("key", pa.array((batch.column("place").to_numpy() >> 32).astype(np.int32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _groups(batches, "key", 100_000):
+        for table in _groups(map(keyed, batches), "key", 100_000):
             keys, hashes, odd, words = (table.column(c).to_numpy() for c in ("key", "hash", "odd", "size"))
             new = np.append(True, (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1]))
             keys, hashes, odd, words = keys[new], hashes[new], odd[new].view(np.uint64), words[new]
@@ -249,8 +261,9 @@ def _pair_links(table: pa.Table, first: np.ndarray, least: float) -> list[tuple[
         at = np.repeat(offs[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())
         return np.repeat(np.arange(len(rows)), n) << 16 | flat[at]
 
-    x, y = tagged(first), tagged(first + 1)
-    shared = np.bincount(y[np.isin(y, x)] >> 16, minlength=len(first))
+    x, y = np.sort(tagged(first)), np.sort(tagged(first + 1))
+    at = np.searchsorted(x, y)
+    shared = np.bincount(y[np.append(x, -1)[at] == y] >> 16, minlength=len(first))
     near = first[shared >= least * np.maximum(size[first], size[first + 1]) - 1e-9].tolist()
     return [(int(hashes[a]), int(hashes[a + 1])) for a in near if similar(words[a].as_py(), words[a + 1].as_py(), least)]
 
@@ -263,22 +276,25 @@ def _verifier(least: float):
         words = _array(table.column("words"))
         flat, offs = _codes(words)
         codes, sims, size = words.to_pylist(), sims.view(np.uint64), np.diff(offs)
-        left, found, known = np.arange(len(hashes)), [], np.zeros(1 << 16, bool)
+        left, found, known, rest = np.arange(len(hashes)), [], np.zeros(1 << 16, np.int32), flat
         while len(left):
-            reached, left = [left[0]], left[1:]
+            reached, left, rest = [left[0]], left[1:], rest[size[left[0]]:]  # rest: the words of the lines left
             while reached and len(left):
                 x = reached.pop()
                 near = np.bitwise_count(sims[left] ^ sims[x]) <= MAX_BITS
+                if not near.any():
+                    continue
                 own = flat[offs[x]:offs[x + 1]]
-                known[own] = True
-                shared = np.append(0, np.cumsum(known[flat]))  # each word that x lacks costs an edit
-                known[own] = False
-                shared = (shared[offs[1:]] - shared[offs[:-1]])[left]
+                known[own] = 1
+                shared = np.add.reduceat(known[rest], np.cumsum(size[left]) - size[left])  # each word that x lacks costs an edit
+                known[own] = 0
                 near &= shared >= least * np.maximum(size[left], size[x]) - 1e-9
+                if not near.any():
+                    continue
                 near[near] = [similar(codes[x], codes[y], least) for y in left[near]]
                 found += [(int(hashes[x]), int(hashes[y])) for y in left[near]]
                 reached += list(left[near])
-                left = left[~near]
+                left, rest = left[~near], rest[np.repeat(~near, size[left])]
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,8 +321,8 @@ def similar_line_links(lines: DataFrame, least: float = SIMILARITY, min_words: i
     spark = lines.sparkSession
     path = workspace(spark, "line-candidates")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't merge tasks
-    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(code_weights(lines), least, min_words), "key int, hash bigint, odd bigint, size int")
-    keyed.repartition(tasks, "key").sortWithinPartitions("key", "hash").mapInArrow(
+    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(code_weights(lines), least, min_words), "place bigint, hash bigint, odd bigint, size int")
+    keyed.repartition(tasks, F.shiftright("place", 32)).sortWithinPartitions("place").mapInArrow(
         _collisions(least), "key bigint, hash bigint").distinct().write.parquet(path)
     close = spark.read.parquet(path)
     parts = close.groupBy("key").agg(F.ceil(F.count("*") / CELL_LINES).alias("parts"))

@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 from hypothesis import given, settings, strategies as st
 
+from tabsmith.llm import line_dedup
 from tabsmith.llm.line_dedup import edit_distance, remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, hash string, removed_lines int"
@@ -99,3 +101,14 @@ def test_lines_with_one_word_exchanged_throughout_are_linked(spark):
     got = clean(spark, list(enumerate(lines)))
     assert [removed for _, removed in got.values()].count(1) >= 58
     assert not any(got[i][1] for i in range(0, 120, 2))
+
+
+def test_lines_with_replacements_and_one_gap_need_no_edit_table(monkeypatch):
+    def never(a, b):
+        raise AssertionError("compared in full")
+
+    monkeypatch.setattr(line_dedup, "edit_distance", never)
+    line = np.arange(100, dtype="<u2")
+    copy = np.delete(line, [40, 41, 42])
+    copy[[5, 70]] = 999
+    assert line_dedup.similar(line.tobytes(), copy.tobytes(), 0.95) and line_dedup.similar(copy.tobytes(), line.tobytes(), 0.95)
