@@ -151,6 +151,28 @@ def test_histograms_do_not_reach_the_driver(table, monkeypatch, family, params):
     assert len(sizes) > 3 and max(sizes) < (300_000 if family == "random_forest" else 30_000)
 
 
+def test_models_of_a_search_stay_off_the_driver(table, monkeypatch):
+    df, _, _ = table
+    collected, collect = [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        collected.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    candidates = [{"trees": n, "max_features": 3, "min_samples_split": 5, "depth": 6} for n in (20, 30)]
+
+    def predictions():
+        rows = SE.fold_predictions("random_forest", candidates, df, "id", 3).collect()
+        return sorted((r.cand, r.fold, r.label, round(r.score, 6), r.predicted) for r in rows)
+
+    alone = predictions()
+    assert len(alone) == 300 and sum(collected) < 10_000
+    monkeypatch.setattr(B, "TARGET_BLOCK_BYTES", 300)  # several blocks, whose models share the passes
+    assert predictions() == alone
+
+
 def test_networks_of_one_fold_share_its_rows():
     class Features(np.ndarray):
         taken = 0
