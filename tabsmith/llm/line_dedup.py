@@ -181,9 +181,10 @@ def _keyed(weights: np.ndarray, least: float, min_words: int):
             odd, size = odd_words(batch.column("words"))
             hashes = batch.column("hash").to_numpy()[row]
             # The key and half of the line's hash in one number: sorting by one is much faster than by two.
+            # The other half goes with the size, as these rows are most of what is shuffled.
             place = keys.astype(np.int64) << 32 | hashes & 0xFFFFFFFF
-            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(hashes), pa.array(odd.view(np.int64)[row]), pa.array(size[row], pa.int32())],
-                                             ["place", "hash", "odd", "size"])
+            rest = hashes >> 32 << 32 | size[row]
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(odd.view(np.int64)[row]), pa.array(rest)], ["place", "odd", "rest"])
 
     return run
 
@@ -208,7 +209,8 @@ def _collisions(least: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(map(keyed, batches), "key", 100_000):
-            keys, hashes, odd, words = (table.column(c).to_numpy() for c in ("key", "hash", "odd", "size"))
+            keys, place, odd, rest = (table.column(c).to_numpy() for c in ("key", "place", "odd", "rest"))
+            hashes, words = rest >> 32 << 32 | place & 0xFFFFFFFF, rest & 0xFFFFFFFF
             new = np.append(True, (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1]))
             keys, hashes, odd, words = keys[new], hashes[new], odd[new].view(np.uint64), words[new]
             runs = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -321,7 +323,7 @@ def similar_line_links(lines: DataFrame, least: float = SIMILARITY, min_words: i
     spark = lines.sparkSession
     path = workspace(spark, "line-candidates")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't merge tasks
-    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(code_weights(lines), least, min_words), "place bigint, hash bigint, odd bigint, size int")
+    keyed = lines.select("hash", "sim", "words").mapInArrow(_keyed(code_weights(lines), least, min_words), "place bigint, odd bigint, rest bigint")
     keyed.repartition(tasks, F.shiftright("place", 32)).sortWithinPartitions("place").mapInArrow(
         _collisions(least), "key bigint, hash bigint").distinct().write.parquet(path)
     close = spark.read.parquet(path)
@@ -336,17 +338,25 @@ def similar_line_links(lines: DataFrame, least: float = SIMILARITY, min_words: i
             .mapInArrow(_verifier(least), "u bigint, v bigint").distinct())
 
 
+def cut_lines(texts: pa.Array, drop: pa.Array) -> pa.Array:
+    """The texts without the lines at the given positions. Python's copies of them are made for about
+    a megabyte at a time."""
+    parts = [pa.array([], pa.string())]
+    for at, end, _, _ in blocks(texts):
+        out = []
+        for text, positions in zip(texts[at:end], drop[at:end]):
+            text = text.as_py()
+            if positions.is_valid and text is not None:
+                gone = set(positions.as_py())
+                text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+            out.append(text)
+        parts.append(pa.array(out, pa.string()))
+    return pa.concat_arrays(parts)
+
+
 @F.arrow_udf(T.StringType())
 def without_lines(texts: pa.Array, drop: pa.Array) -> pa.Array:
-    """The texts without the lines at the given positions."""
-    out = []
-    for text, positions in zip(texts, drop):
-        text = text.as_py()
-        if positions.is_valid and text is not None:
-            gone = set(positions.as_py())
-            text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-        out.append(text)
-    return pa.array(out, pa.string())
+    return cut_lines(texts, drop)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,

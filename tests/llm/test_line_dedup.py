@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings, strategies as st
 
 from tabsmith.llm import line_dedup
@@ -112,3 +114,14 @@ def test_lines_with_replacements_and_one_gap_need_no_edit_table(monkeypatch):
     copy = np.delete(line, [40, 41, 42])
     copy[[5, 70]] = 999
     assert line_dedup.similar(line.tobytes(), copy.tobytes(), 0.95) and line_dedup.similar(copy.tobytes(), line.tobytes(), 0.95)
+
+
+def test_cutting_lines_copies_few_texts_at_a_time():
+    texts = pa.array([f"{i}\n" + "word " * 2000 + "\nlast" for i in range(1000)] + [None])
+    drop = pa.array([[0, 2], None] * 500 + [[0]], pa.list_(pa.int32()))
+    tracemalloc.start()
+    got = line_dedup.cut_lines(texts, drop)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got.to_pylist() == ["word " * 2000 if i % 2 == 0 else t for i, t in enumerate(texts.to_pylist()[:-1])] + [None]
+    assert peak < 4_000_000 < texts.nbytes
